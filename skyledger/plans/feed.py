@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from skyledger.operators import feed as ops
 from skyledger.plans.inputs import accepted, feed_tables, typed_feed
 from skyledger.sources.sinks import overwrite_partitions
+from skyledger.plans.inputs import TYPED_FEED_SQL, double_sql, hour_sql, int_sql
+from skyledger.schemas import DOUBLE_FIELDS as _DOUBLES, INT_FIELDS as _INTS, TEXT_FIELDS as _TEXTS
 
 
 def payload_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,3 +59,67 @@ def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payload_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late each accepted payload landed after the first hour it forecasts."""
     return ops.payload_lateness(typed_feed(spark, tables_dir))
+
+# Reference SQL (DuckDB) for the queries above, over the stored tables as views.
+
+PAYLOAD_GATE_SQL = TYPED_FEED_SQL + """
+SELECT payload_id, file, status, verdict, n_records, n_corrupt FROM gate
+"""
+
+PARSE_FEED_RECORDS_SQL = TYPED_FEED_SQL + "SELECT * FROM typed"
+
+
+def _violation_sql() -> str:
+    parts = []
+    for f in ["ides", "idmun", "hloc"]:
+        parts.append(f"SELECT payload_id, pos, '{f}' AS column_name, 'missing' AS reason FROM accepted WHERE {f} IS NULL")
+    for f in _INTS + _DOUBLES + ["hloc"]:
+        typed = int_sql(f) if f in _INTS else (hour_sql(f) if f == "hloc" else double_sql(f))
+        parts.append(f"SELECT payload_id, pos, '{f}', 'unreadable' FROM accepted WHERE {f} IS NOT NULL AND ({typed}) IS NULL")
+    for f in _TEXTS:
+        parts.append(f"SELECT payload_id, pos, '{f}', 'too_long' FROM accepted WHERE length({f}) > 255")
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_CONSTRAINTS_SQL = TYPED_FEED_SQL + _violation_sql()
+
+QUARANTINE_SQL = TYPED_FEED_SQL + f"""
+, judged AS (
+  SELECT r.payload_id, r.pos, r.corrupt_record,
+         CASE WHEN r.corrupt_record IS NOT NULL THEN 'corrupt'
+              WHEN g.verdict <> 'ok' THEN 'rejected_payload'
+              WHEN ({int_sql('r.ides')}) IS NULL OR ({int_sql('r.idmun')}) IS NULL OR ({hour_sql('r.hloc')}) IS NULL
+              THEN 'no_key' END AS reason
+  FROM forecast_records r JOIN gate g USING (payload_id) WHERE g.status = 200
+)
+SELECT payload_id, pos, reason, CASE WHEN reason = 'corrupt' THEN corrupt_record END AS raw
+FROM judged WHERE reason IS NOT NULL
+"""
+
+FEED_QUALITY_SQL = TYPED_FEED_SQL + """
+, q AS (
+  SELECT payload_id, fetched_at, count(*) AS n_records,
+         count(*) FILTER (WHERE temp IS NULL) AS n_null_temp,
+         count(*) FILTER (WHERE hloc IS NULL) AS n_bad_hloc,
+         count(DISTINCT CASE WHEN ides IS NOT NULL AND idmun IS NOT NULL THEN ides::VARCHAR || ':' || idmun::VARCHAR END)
+           AS n_municipalities,
+         min(hloc) AS min_hloc, max(hloc) AS max_hloc
+  FROM typed GROUP BY payload_id, fetched_at
+), d AS (
+  SELECT payload_id, count(*) AS n_distinct FROM (
+    SELECT DISTINCT payload_id, desciel, dh, dirvienc, dirvieng, dpt, dsem, hloc, hr, ides, idmun, lat, lon,
+                    nes, nhor, nmun, prec, probprec, raf, temp, velvien FROM accepted)
+  GROUP BY payload_id
+)
+SELECT q.*, (q.n_records - d.n_distinct)::BIGINT AS n_repeats FROM q JOIN d USING (payload_id)
+"""
+
+PAYLOAD_LATENESS_SQL = TYPED_FEED_SQL + """
+, f AS (
+  SELECT payload_id, fetched_at, min(hloc - to_hours(dh)) AS first_wall
+  FROM typed WHERE hloc IS NOT NULL AND dh IS NOT NULL GROUP BY payload_id, fetched_at
+)
+SELECT payload_id, fetched_at, timezone('UTC', first_wall) AS first_hour_utc,
+       floor((epoch_us(fetched_at) - epoch_us(first_wall)) / 60000000.0)::BIGINT AS lateness_minutes
+FROM f
+"""

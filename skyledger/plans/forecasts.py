@@ -14,6 +14,7 @@ from skyledger.operators.latest import last_row_per_key, latest_non_null_per_key
 from skyledger.plans.inputs import typed_feed
 from skyledger.schemas import FORECAST_KEY
 from skyledger.sources.tables import read_table
+from skyledger.plans.inputs import TYPED_FEED_SQL
 
 # Default local hour for point-in-time questions.
 DEFAULT_AS_OF = dt.datetime(2024, 5, 15, 12, 0)
@@ -97,3 +98,81 @@ def namesake_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_municipal_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mun.coverage(typed_feed(spark, tables_dir), read_table(spark, tables_dir, "municipal_values"))
+
+# Reference SQL (DuckDB) for the queries above, over the stored tables as views.
+
+
+def _last_non_null_sql(field: str, order: str) -> str:
+    return f"arg_max({field}, {order}) FILTER (WHERE {field} IS NOT NULL) AS {field}"
+
+
+_BY_NAME_ORDER = "[epoch_us(hloc), epoch_us(fetched_at), payload_id, pos]"
+
+LATEST_VALUES_BY_NAME_SQL = TYPED_FEED_SQL + "SELECT nmun, max(hloc) AS hloc, " + ", ".join(
+    _last_non_null_sql(f, _BY_NAME_ORDER)
+    for f in ["ides", "idmun", "nes", "temp", "probprec", "prec", "hr", "velvien", "desciel"]
+) + " FROM typed WHERE nmun IS NOT NULL AND hloc IS NOT NULL GROUP BY nmun"
+
+LATEST_ROW_PER_MUNICIPALITY_SQL = TYPED_FEED_SQL + """
+SELECT ides, idmun, hloc, payload_id, pos, nmun, temp, probprec, prec, hr, desciel FROM (
+  SELECT *, row_number() OVER (PARTITION BY ides, idmun
+                               ORDER BY hloc DESC, fetched_at DESC, payload_id DESC, pos DESC) AS rn
+  FROM keyed WHERE hloc <= TIMESTAMP '2024-05-15 12:00:00')
+WHERE rn = 1
+"""
+
+HOURLY_AVG_SQL = TYPED_FEED_SQL + """
+SELECT ides, idmun, hloc, avg(temp) AS avg_temp, avg(probprec) AS avg_probprec, avg(prec) AS avg_prec,
+       count(*) AS n_records
+FROM keyed GROUP BY ides, idmun, hloc
+"""
+
+FORECAST_REVISIONS_SQL = TYPED_FEED_SQL + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ides, idmun, hloc ORDER BY fetched_at, payload_id, pos) AS r_first,
+            row_number() OVER (PARTITION BY ides, idmun, hloc ORDER BY fetched_at DESC, payload_id DESC, pos DESC) AS r_last
+  FROM keyed
+)
+SELECT ides, idmun, hloc, count(DISTINCT payload_id) AS n_payloads, count(*) AS n_records,
+       max(CASE WHEN r_first = 1 THEN temp END) AS first_temp,
+       max(CASE WHEN r_last = 1 THEN temp END) AS last_temp,
+       min(temp) AS min_temp, max(temp) AS max_temp, min(nhor) AS min_nhor, max(nhor) AS max_nhor
+FROM ranked GROUP BY ides, idmun, hloc
+"""
+
+DAILY_EXTREMES_SQL = TYPED_FEED_SQL + """
+SELECT ides, idmun, CAST(hloc AS DATE) AS day, max(temp) AS max_temp, min(temp) AS min_temp,
+       avg(temp) AS avg_temp, count(*) AS n_hours
+FROM newest GROUP BY ides, idmun, CAST(hloc AS DATE)
+"""
+
+STATE_HOURLY_SQL = TYPED_FEED_SQL + """
+SELECT ides, hloc, count(DISTINCT idmun) AS n_municipalities, avg(temp) AS avg_temp,
+       avg(probprec) AS avg_probprec, max(prec) AS max_prec
+FROM newest GROUP BY ides, hloc
+"""
+
+COVERAGE_BY_HOUR_SQL = TYPED_FEED_SQL + """
+SELECT hloc,
+       count(DISTINCT CASE WHEN ides IS NOT NULL AND idmun IS NOT NULL THEN ides::VARCHAR || ':' || idmun::VARCHAR END)
+         AS n_municipalities,
+       count(DISTINCT payload_id) AS n_payloads, count(*) AS n_records
+FROM typed WHERE hloc IS NOT NULL GROUP BY hloc
+"""
+
+NAMESAKE_SQL = TYPED_FEED_SQL + """
+SELECT nmun, count(DISTINCT ides::VARCHAR || ':' || idmun::VARCHAR) AS n_places,
+       count(DISTINCT ides) AS n_states, count(*) AS n_records
+FROM typed WHERE nmun IS NOT NULL AND ides IS NOT NULL AND idmun IS NOT NULL
+GROUP BY nmun HAVING count(DISTINCT ides::VARCHAR || ':' || idmun::VARCHAR) >= 2
+"""
+
+MUNICIPAL_COVERAGE_SQL = TYPED_FEED_SQL + """
+, f AS (
+  SELECT ides AS cve_ent, idmun AS cve_mun, count(*) AS n_records
+  FROM typed WHERE ides IS NOT NULL AND idmun IS NOT NULL GROUP BY ides, idmun
+), m AS (SELECT DISTINCT cve_ent, cve_mun FROM municipal_values)
+SELECT f.cve_ent, f.cve_mun, 'forecast_only' AS side, f.n_records FROM f ANTI JOIN m USING (cve_ent, cve_mun)
+UNION ALL
+SELECT m.cve_ent, m.cve_mun, 'municipal_only', 0 FROM m ANTI JOIN f USING (cve_ent, cve_mun)
+"""

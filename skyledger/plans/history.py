@@ -19,6 +19,7 @@ from skyledger.plans.inputs import typed_feed
 from skyledger.schemas import FORECAST_KEY, HISTORY_SCHEMA, PLACE_KEY
 from skyledger.sources.sinks import append_partitioned, overwrite_partitions, read_parquet_or_empty, write_new_table
 from skyledger.sources.tables import read_table, row_count_bound, table_path
+from skyledger.plans.inputs import TYPED_FEED_SQL
 
 # Span of the flagship's trailing window: as_of - 2 hours .. as_of, both ends included.
 TRAILING_SPAN = dt.timedelta(hours=2)
@@ -167,3 +168,65 @@ def history_compaction(spark: SparkSession, tables_dir: str, out_dir: str | None
         return spark.read.parquet(out_dir)
     return out
 
+# Reference SQL (DuckDB) over the stored tables as views.  Forecast rows are
+# the keyed history plus the records the intended load would add.
+FORECAST_ROWS_SQL = TYPED_FEED_SQL + """
+, additions AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT k.*, row_number() OVER (PARTITION BY ides, idmun, hloc ORDER BY fetched_at, payload_id, pos) AS rn
+    FROM keyed k ANTI JOIN forecast_history h USING (ides, idmun, hloc))
+  WHERE rn = 1
+), frows AS (
+  SELECT ides, idmun, hloc, temp, probprec, prec FROM forecast_history
+  WHERE ides IS NOT NULL AND idmun IS NOT NULL AND hloc IS NOT NULL
+  UNION ALL
+  SELECT ides, idmun, hloc, temp, probprec, prec FROM additions
+), winners AS (
+  SELECT cve_ent, cve_mun, arg_max_null(value_mun, [file_no, line_no]) AS value_mun,
+         arg_max(file_no, [file_no, line_no]) AS version
+  FROM municipal_values GROUP BY cve_ent, cve_mun
+)
+"""
+
+HISTORY_ADDITIONS_SQL = FORECAST_ROWS_SQL + """
+SELECT ides, idmun, hloc, payload_id, nmun, nes, desciel, dh, dirvienc, dirvieng, dpt, dsem, hr, lat, lon,
+       nhor, prec, probprec, raf, temp, velvien FROM additions
+"""
+
+RECENT_WEATHER_SQL = FORECAST_ROWS_SQL + """
+SELECT r.ides AS cve_ent, r.idmun AS cve_mun, avg(temp) AS avg_temp, avg(probprec) AS avg_probprec,
+       avg(prec) AS avg_prec, count(*) AS n_rows, any_value(w.value_mun)::DOUBLE AS value
+FROM frows r JOIN winners w ON w.cve_ent = r.ides AND w.cve_mun = r.idmun
+WHERE r.hloc BETWEEN TIMESTAMP '2024-05-15 10:00:00' AND TIMESTAMP '2024-05-15 12:00:00'
+GROUP BY r.ides, r.idmun
+"""
+
+ROLLING_SQL = FORECAST_ROWS_SQL + """
+, rolled AS (
+  SELECT ides, idmun, hloc,
+         avg(temp) OVER w AS avg_temp, avg(probprec) OVER w AS avg_probprec, avg(prec) OVER w AS avg_prec,
+         count(*) OVER w AS n_rows
+  FROM frows
+  WINDOW w AS (PARTITION BY ides, idmun ORDER BY hloc RANGE BETWEEN INTERVAL 2 HOUR PRECEDING AND CURRENT ROW)
+)
+SELECT DISTINCT * FROM rolled
+"""
+
+BACKFILL_SQL = ROLLING_SQL.replace("SELECT DISTINCT * FROM rolled", """
+SELECT DISTINCT r.ides AS cve_ent, r.idmun AS cve_mun, r.hloc, r.avg_temp, r.avg_probprec, r.avg_prec, r.n_rows,
+       w.value_mun::DOUBLE AS value
+FROM rolled r JOIN winners w ON w.cve_ent = r.ides AND w.cve_mun = r.idmun
+""")
+
+COMPACTION_SQL = """
+SELECT ides, idmun, hloc, insertd_at, nhor, nmun, temp, probprec, prec, desciel, dh, dirvienc, dirvieng, dpt,
+       dsem, hr, lat, lon, nes, raf, velvien
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY ides, idmun, hloc ORDER BY insertd_at, coalesce(nhor, 2147483647)) AS rn
+  FROM forecast_history WHERE ides IS NOT NULL AND idmun IS NOT NULL AND hloc IS NOT NULL)
+WHERE rn = 1
+UNION ALL
+SELECT ides, idmun, hloc, insertd_at, nhor, nmun, temp, probprec, prec, desciel, dh, dirvienc, dirvieng, dpt,
+       dsem, hr, lat, lon, nes, raf, velvien
+FROM forecast_history WHERE ides IS NULL OR idmun IS NULL OR hloc IS NULL
+"""
