@@ -97,7 +97,8 @@ def _municipal_winners(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
 
 
 def recent_weather_by_municipality(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                                   out_dir: str | None = None, run_ts: dt.datetime | None = None) -> DataFrame:
+                                   out_dir: str | None = None, run_ts: dt.datetime | None = None,
+                                   write_history: bool = True) -> DataFrame:
     """Mean temperature, precipitation probability and precipitation per
     place over the two hours up to ``as_of``, with the place's current
     municipal value.  Places without a municipal row are dropped.
@@ -105,7 +106,7 @@ def recent_weather_by_municipality(spark: SparkSession, tables_dir: str, as_of:
     With ``out_dir`` new feed rows are first appended to ``out_dir/history``
     and the result replaces the ``as_of`` run hour in ``out_dir/recent_weather``."""
     history_dir = f"{out_dir}/history" if out_dir else None
-    if history_dir:
+    if history_dir and write_history:
         history_load_intended(spark, tables_dir, history_dir, run_ts)
     rows = forecast_rows(spark, tables_dir, history_dir, window=(as_of - TRAILING_SPAN, as_of))
     avg = agg.trailing_avg(rows, PLACE_KEY, "hloc", MEASURES, as_of, TRAILING_SPAN)
