@@ -45,29 +45,25 @@ def parse_int(c: Column) -> Column:
     return F.round(parse_decimal(c), 0).try_cast("int")
 
 
-def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).try_cast("int")
+def _digits(c: Column, start: int, length: int) -> Column:
+    return F.substring(c, start, length).try_cast("int")
 
 
 def parse_local_hour(c: Column) -> Column:
     """A local hour without zone, as ``timestamp_ntz``.
 
     Accepts the layouts listed in ``HOUR_COMPACT``, ``HOUR_SECONDS`` and
-    ``HOUR_DATE``; impossible dates and any other text give NULL.  The result
-    does not depend on the session time zone.
+    ``HOUR_DATE``; impossible dates and any other text give NULL.  One
+    pattern match picks the layout and fixed-position substrings give the
+    fields, so a row costs at most three matches and no extraction pass.
+    The result does not depend on the session time zone.
     """
     zero = F.lit(0)
-    compact = F.try_make_timestamp_ntz(
-        _part(c, HOUR_COMPACT, 1), _part(c, HOUR_COMPACT, 2), _part(c, HOUR_COMPACT, 3),
-        _part(c, HOUR_COMPACT, 4), zero, zero,
-    )
-    seconds = F.try_make_timestamp_ntz(
-        _part(c, HOUR_SECONDS, 1), _part(c, HOUR_SECONDS, 2), _part(c, HOUR_SECONDS, 3),
-        _part(c, HOUR_SECONDS, 4), _part(c, HOUR_SECONDS, 5), _part(c, HOUR_SECONDS, 6),
-    )
-    date = F.try_make_timestamp_ntz(
-        _part(c, HOUR_DATE, 1), _part(c, HOUR_DATE, 2), _part(c, HOUR_DATE, 3), zero, zero, zero,
-    )
+    year = _digits(c, 1, 4)
+    compact = F.try_make_timestamp_ntz(year, _digits(c, 5, 2), _digits(c, 7, 2), _digits(c, 10, 2), zero, zero)
+    month, day = _digits(c, 6, 2), _digits(c, 9, 2)
+    seconds = F.try_make_timestamp_ntz(year, month, day, _digits(c, 12, 2), _digits(c, 15, 2), _digits(c, 18, 2))
+    date = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
     return (
         F.when(c.rlike(HOUR_COMPACT), compact)
         .when(c.rlike(HOUR_SECONDS), seconds)

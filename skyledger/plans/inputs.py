@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.feed import accepted_records, payload_gate, type_records
-from skyledger.sources.tables import read_table, row_count_bound
+from skyledger.sources.tables import read_table, row_count_bound, spread
 
 
 def feed_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -23,7 +23,7 @@ def accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records of payloads judged ``ok``, with their ``fetched_at``."""
     payloads, records = feed_tables(spark, tables_dir)
     bound = row_count_bound(spark, tables_dir, "payloads")
-    return accepted_records(records, payload_gate(payloads, records), bound)
+    return accepted_records(spread(records), payload_gate(payloads, records), bound)
 
 
 def typed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
