@@ -31,9 +31,12 @@ TYPED_COLUMNS = [
 
 def record_counts(records: DataFrame) -> DataFrame:
     """Per payload, readable and corrupt record counts (partial aggregation
-    on the map side, so only one small row per payload is shuffled)."""
+    on the map side, so only one small row per payload is shuffled).
+
+    The readable count names a real field (``hloc``): a JSON scan that reads
+    nothing but the corrupt-record column is refused by Spark."""
     return records.groupBy("payload_id").agg(
-        F.count(F.when(F.col("corrupt_record").isNull(), F.lit(1))).alias("n_records"),
+        F.count(F.when(F.col("corrupt_record").isNull(), F.col("hloc").isNull())).alias("n_records"),
         F.count("corrupt_record").alias("n_corrupt"),
     )
 
