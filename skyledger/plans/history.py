@@ -36,12 +36,19 @@ LOADED_COLUMNS = [
 APPENDED_SCHEMA = T.StructType(list(HISTORY_SCHEMA.fields) + [T.StructField("payload_id", T.LongType())])
 
 
-def stored_history(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
-    """Forecast history as given, plus what earlier loads appended to ``history_dir``."""
+def stored_history(spark: SparkSession, tables_dir: str, history_dir: str | None = None,
+                   hours: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
+    """Forecast history as given, plus what earlier loads appended to
+    ``history_dir``; with ``hours`` only rows of hours in that range (and
+    only those dates' partitions of the appended table) are read."""
     given = read_table(spark, tables_dir, "forecast_history")
+    if hours is not None:
+        given = history_within(given, *hours)
     if not history_dir:
         return given
     appended = read_parquet_or_empty(spark, history_dir, APPENDED_SCHEMA)
+    if hours is not None and "hloc_date" in appended.columns:
+        appended = history_within(appended, *hours)
     return given.unionByName(appended.select(*given.columns))
 
 
@@ -76,21 +83,33 @@ def forecast_rows(spark: SparkSession, tables_dir: str, history_dir: str | None
                   window: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
     """Keyed forecast rows: history plus what the intended load adds (or,
     with ``history_dir``, what it has appended).  ``window`` limits both to
-    hours in [lo, hi]; the key holds the hour, so this changes no result."""
+    hours in [lo, hi]; the key holds the hour, so this changes no result,
+    and on stored history the filter reaches the scan."""
     cols = [*FORECAST_KEY, "temp", "probprec", "prec"]
     hist = stored_history(spark, tables_dir, history_dir)
-    typed = typed_feed(spark, tables_dir)
     if window is not None:
-        lo, hi = window
-        hist = hist.filter(F.col("hloc").between(F.lit(lo), F.lit(hi)))
-        typed = typed.filter(F.col("hloc").between(F.lit(lo), F.lit(hi)))
+        hist = hist.filter(F.col("hloc").between(F.lit(window[0]), F.lit(window[1])))
     rows = keyed(hist).select(*cols)
     if history_dir:
         return rows
-    adds = intended_additions(typed, read_table(spark, tables_dir, "forecast_history"))
+    typed = typed_feed(spark, tables_dir)
+    given = read_table(spark, tables_dir, "forecast_history")
+    if window is not None:
+        typed = typed.filter(F.col("hloc").between(F.lit(window[0]), F.lit(window[1])))
+        given = given.filter(F.col("hloc").between(F.lit(window[0]), F.lit(window[1])))
+    adds = intended_additions(typed, given)
     return rows.unionByName(adds.select(*cols))
 
 
+def history_within(history: DataFrame, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
+    """Stored history limited to hours in [lo, hi]; on a table partitioned
+    by ``hloc_date`` only those dates' partitions are read."""
+    cond = F.col("hloc").between(F.lit(lo), F.lit(hi))
+    if "hloc_date" in history.columns:
+        cond = cond & F.col("hloc_date").between(F.lit(lo.date()), F.lit(hi.date()))
+    return history.filter(cond)
+
+
 def _municipal_winners(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
     values = read_table(spark, tables_dir, "municipal_values")
     return current_values(values), row_count_bound(spark, tables_dir, "municipal_values")

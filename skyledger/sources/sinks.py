@@ -11,6 +11,13 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
+def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty frame the optimizer can see is empty, so joins against it and
+    unions with it are removed from the plan rather than executed."""
+    cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return spark.range(1).select(*cols).where(F.lit(False))
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str | None, schema: T.StructType) -> DataFrame:
     """A stored Parquet table, or an empty frame of ``schema`` when the table
     has not been written yet."""
@@ -20,7 +27,7 @@ def read_parquet_or_empty(spark: SparkSession, path: str | None, schema: T.Struc
         except AnalysisException as e:
             if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
                 raise
-    return spark.createDataFrame([], schema)
+    return empty_frame(spark, schema)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet", **options) -> None:
