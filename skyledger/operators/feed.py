@@ -197,3 +197,74 @@ def payload_lateness(typed: DataFrame) -> DataFrame:
     )
     minutes = F.floor((F.unix_micros("fetched_at") - F.unix_micros("first_hour_utc")) / F.lit(60_000_000.0))
     return first.select("payload_id", "fetched_at", "first_hour_utc", minutes.cast("bigint").alias("lateness_minutes"))
+
+
+def record_hashes(records: DataFrame) -> DataFrame:
+    """The distinct records of each payload, as 64-bit hashes of their raw
+    text (a repeated record counts once)."""
+    fields = [F.col(f) for f in FEED_FIELDS] + [F.col("corrupt_record")]
+    return records.select("payload_id", F.xxhash64(*fields).alias("h")).distinct()
+
+
+def minhash_signatures(hashes: DataFrame, n_hashes: int) -> DataFrame:
+    """Per payload, the minimum of ``n_hashes`` salted re-hashes of its record
+    hashes (a MinHash signature) and its distinct record count.  Every part
+    is a plain ``min``, so it combines on the map side."""
+    mins = [F.min(F.xxhash64(F.lit(i), F.col("h"))).alias(f"_m{i}") for i in range(n_hashes)]
+    return hashes.groupBy("payload_id").agg(F.count(F.lit(1)).alias("n_distinct"), *mins)
+
+
+def resend_candidates(signatures: DataFrame, payloads: DataFrame, bands: int, rows: int) -> DataFrame:
+    """For each payload, an earlier payload that shares a whole band of its
+    signature (locality-sensitive hashing).  Each band bucket links its
+    payloads only to the bucket's earliest payload, so no pairs within a
+    bucket are formed; of several bands the earliest original is kept."""
+    sig = signatures.join(payloads.select("payload_id", "fetched_at"), "payload_id")
+    keyed = [
+        sig.select("payload_id", "fetched_at", F.lit(b).alias("_band"),
+                   F.xxhash64(F.lit(b), *[F.col(f"_m{b * rows + j}") for j in range(rows)]).alias("_bucket"))
+        for b in range(bands)
+    ]
+    banded = keyed[0]
+    for k in keyed[1:]:
+        banded = banded.unionByName(k)
+    first = banded.groupBy("_band", "_bucket").agg(
+        F.min_by(F.struct("fetched_at", "payload_id"), F.struct("fetched_at", "payload_id")).alias("_first")
+    )
+    linked = banded.join(first, ["_band", "_bucket"]).filter(F.col("_first.payload_id") != F.col("payload_id"))
+    return linked.groupBy("payload_id", "fetched_at").agg(F.min("_first").alias("_orig")).select(
+        "payload_id", "fetched_at",
+        F.col("_orig.payload_id").alias("original_payload_id"),
+        F.col("_orig.fetched_at").alias("original_fetched_at"),
+    )
+
+
+def resends(records: DataFrame, payloads: DataFrame, min_jaccard: float = 0.9, n_hashes: int = 32,
+            bands: int = 8) -> DataFrame:
+    """Payloads whose distinct records overlap an earlier payload's with a
+    Jaccard similarity of at least ``min_jaccard``, with that payload, the
+    exact similarity and the delay between the fetches.  Candidates come from
+    MinHash banding; each candidate pair is then verified exactly with a
+    record-level join, so every reported similarity is exact."""
+    hashes = record_hashes(records)
+    sigs = minhash_signatures(hashes, n_hashes)
+    cand = resend_candidates(sigs, payloads, bands, n_hashes // bands)
+    orig_hashes = hashes.select(F.col("payload_id").alias("original_payload_id"), "h")
+    shared = (
+        hashes.join(cand.select("payload_id", "original_payload_id"), "payload_id")
+        .join(orig_hashes, ["original_payload_id", "h"])
+        .groupBy("payload_id").agg(F.count(F.lit(1)).alias("shared_records"))
+    )
+    sizes = sigs.select("payload_id", "n_distinct")
+    j = (
+        cand.join(shared, "payload_id")
+        .join(sizes, "payload_id")
+        .join(sizes.select(F.col("payload_id").alias("original_payload_id"), F.col("n_distinct").alias("_n_orig")),
+              "original_payload_id")
+    )
+    jaccard = F.col("shared_records") / (F.col("n_distinct") + F.col("_n_orig") - F.col("shared_records"))
+    delay = (F.unix_micros("fetched_at") - F.unix_micros("original_fetched_at")) / F.lit(60_000_000.0)
+    return j.select(
+        "payload_id", "fetched_at", "original_payload_id", "original_fetched_at", "shared_records",
+        jaccard.alias("jaccard"), F.floor(delay).cast("bigint").alias("delay_minutes"),
+    ).filter(F.col("jaccard") >= min_jaccard)

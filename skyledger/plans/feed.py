@@ -60,6 +60,17 @@ def payload_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late each accepted payload landed after the first hour it forecasts."""
     return ops.payload_lateness(typed_feed(spark, tables_dir))
 
+def payload_resends(spark: SparkSession, tables_dir: str, min_jaccard: float = 0.9) -> DataFrame:
+    """Payloads of status 200 that re-send an earlier payload's content: at
+    least ``min_jaccard`` of their distinct records (by raw text) are shared
+    with it.  Re-sent deliveries carry the feed's usual noise, so exact
+    copies are rare; each payload is paired with one earlier payload and the
+    similarity is exact for that pair."""
+    payloads, records = feed_tables(spark, tables_dir)
+    ok_status = payloads.filter(F.col("status") == 200)
+    return ops.resends(records.join(ok_status.select("payload_id"), "payload_id", "left_semi"), ok_status, min_jaccard)
+
+
 # Reference SQL (DuckDB) for the queries above, over the stored tables as views.
 
 PAYLOAD_GATE_SQL = TYPED_FEED_SQL + """
