@@ -200,18 +200,18 @@ def payload_lateness(typed: DataFrame) -> DataFrame:
 
 
 def record_hashes(records: DataFrame) -> DataFrame:
-    """The distinct records of each payload, as 64-bit hashes of their raw
-    text (a repeated record counts once)."""
+    """Each record of each payload as a 64-bit hash of its raw text."""
     fields = [F.col(f) for f in FEED_FIELDS] + [F.col("corrupt_record")]
-    return records.select("payload_id", F.xxhash64(*fields).alias("h")).distinct()
+    return records.select("payload_id", F.xxhash64(*fields).alias("h"))
 
 
 def minhash_signatures(hashes: DataFrame, n_hashes: int) -> DataFrame:
-    """Per payload, the minimum of ``n_hashes`` salted re-hashes of its record
-    hashes (a MinHash signature) and its distinct record count.  Every part
-    is a plain ``min``, so it combines on the map side."""
+    """Per payload, the minimum of ``n_hashes`` salted re-hashes of its
+    record hashes (a MinHash signature).  Repeated records do not change a
+    minimum, so no de-duplication pass is needed, and every minimum
+    combines on the map side."""
     mins = [F.min(F.xxhash64(F.lit(i), F.col("h"))).alias(f"_m{i}") for i in range(n_hashes)]
-    return hashes.groupBy("payload_id").agg(F.count(F.lit(1)).alias("n_distinct"), *mins)
+    return hashes.groupBy("payload_id").agg(*mins)
 
 
 def resend_candidates(signatures: DataFrame, payloads: DataFrame, bands: int, rows: int) -> DataFrame:
@@ -220,14 +220,14 @@ def resend_candidates(signatures: DataFrame, payloads: DataFrame, bands: int, ro
     payloads only to the bucket's earliest payload, so no pairs within a
     bucket are formed; of several bands the earliest original is kept."""
     sig = signatures.join(payloads.select("payload_id", "fetched_at"), "payload_id")
-    keyed = [
-        sig.select("payload_id", "fetched_at", F.lit(b).alias("_band"),
-                   F.xxhash64(F.lit(b), *[F.col(f"_m{b * rows + j}") for j in range(rows)]).alias("_bucket"))
+    band_keys = F.array(*[
+        F.struct(F.lit(b).alias("_band"),
+                 F.xxhash64(F.lit(b), *[F.col(f"_m{b * rows + j}") for j in range(rows)]).alias("_bucket"))
         for b in range(bands)
-    ]
-    banded = keyed[0]
-    for k in keyed[1:]:
-        banded = banded.unionByName(k)
+    ])
+    banded = sig.select("payload_id", "fetched_at", F.explode(band_keys).alias("_k")).select(
+        "payload_id", "fetched_at", "_k._band", "_k._bucket"
+    )
     first = banded.groupBy("_band", "_bucket").agg(
         F.min_by(F.struct("fetched_at", "payload_id"), F.struct("fetched_at", "payload_id")).alias("_first")
     )
@@ -249,19 +249,21 @@ def resends(records: DataFrame, payloads: DataFrame, min_jaccard: float = 0.9, n
     hashes = record_hashes(records)
     sigs = minhash_signatures(hashes, n_hashes)
     cand = resend_candidates(sigs, payloads, bands, n_hashes // bands)
-    orig_hashes = hashes.select(F.col("payload_id").alias("original_payload_id"), "h")
-    shared = (
-        hashes.join(cand.select("payload_id", "original_payload_id"), "payload_id")
-        .join(orig_hashes, ["original_payload_id", "h"])
-        .groupBy("payload_id").agg(F.count(F.lit(1)).alias("shared_records"))
+    # Exact check of each candidate pair over the distinct records of the
+    # payloads involved only.
+    pairs = cand.select("payload_id", "original_payload_id")
+    mine = hashes.join(pairs, "payload_id").distinct()
+    theirs = (
+        hashes.join(pairs.select(F.col("original_payload_id").alias("payload_id")).distinct(), "payload_id")
+        .distinct()
+        .select(F.col("payload_id").alias("original_payload_id"), "h")
     )
-    sizes = sigs.select("payload_id", "n_distinct")
-    j = (
-        cand.join(shared, "payload_id")
-        .join(sizes, "payload_id")
-        .join(sizes.select(F.col("payload_id").alias("original_payload_id"), F.col("n_distinct").alias("_n_orig")),
-              "original_payload_id")
+    shared = mine.join(theirs, ["original_payload_id", "h"]).groupBy("payload_id").agg(
+        F.count(F.lit(1)).alias("shared_records")
     )
+    n_mine = mine.groupBy("payload_id").agg(F.count(F.lit(1)).alias("n_distinct"))
+    n_theirs = theirs.groupBy("original_payload_id").agg(F.count(F.lit(1)).alias("_n_orig"))
+    j = cand.join(shared, "payload_id").join(n_mine, "payload_id").join(n_theirs, "original_payload_id")
     jaccard = F.col("shared_records") / (F.col("n_distinct") + F.col("_n_orig") - F.col("shared_records"))
     delay = (F.unix_micros("fetched_at") - F.unix_micros("original_fetched_at")) / F.lit(60_000_000.0)
     return j.select(

@@ -52,10 +52,16 @@ def stored_history(spark: SparkSession, tables_dir: str, history_dir: str | None
     return given.unionByName(appended.select(*given.columns))
 
 
-def intended_additions(typed: DataFrame, stored: DataFrame, run_ts=None) -> DataFrame:
+def intended_additions(typed: DataFrame, stored: DataFrame, run_ts=None, value_cols: list[str] | None = None) -> DataFrame:
     """Records whose (state, municipality, hour) history lacks; per key the
     first by arrival (fetch time, payload, position).  Names, revisions and
-    later payloads never change a stored key, so a replay adds nothing."""
+    later payloads never change a stored key, so a replay adds nothing.
+
+    ``value_cols`` limits the columns carried (the winning row is chosen by
+    arrival alone, so this changes no value); by default all history columns
+    plus the payload are returned with the load stamp."""
+    if value_cols is not None:
+        return first_write_wins(keyed(typed), stored, FORECAST_KEY, ARRIVAL, value_cols)
     value_cols = [c for c in LOADED_COLUMNS if c not in FORECAST_KEY and c != "insertd_at"]
     adds = first_write_wins(keyed(typed), stored, FORECAST_KEY, ARRIVAL, value_cols)
     return adds.select(*[c for c in LOADED_COLUMNS if c != "insertd_at"], audit_stamp(run_ts).alias("insertd_at"))
@@ -97,7 +103,7 @@ def forecast_rows(spark: SparkSession, tables_dir: str, history_dir: str | None
     if window is not None:
         typed = typed.filter(F.col("hloc").between(F.lit(window[0]), F.lit(window[1])))
         given = given.filter(F.col("hloc").between(F.lit(window[0]), F.lit(window[1])))
-    adds = intended_additions(typed, given)
+    adds = intended_additions(typed, given, value_cols=["temp", "probprec", "prec"])
     return rows.unionByName(adds.select(*cols))
 
 
