@@ -20,6 +20,15 @@ RUN_LOG_SHIFT_HOURS = 5
 RUN_HOUR_FORMAT = "yyyy-MM-dd'T'HH"
 
 
+def wall_literal(value) -> Column:
+    """A wall-clock literal (``timestamp_ntz``) from a naive ``datetime``.
+
+    A plain ``lit(datetime)`` becomes a zoned ``timestamp`` read in the local
+    zone of the Python process, which would shift local hours whenever that
+    zone or the session's is not UTC; going through text avoids both."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def wall_clock(instant: Column, zone: str) -> Column:
     """The wall-clock time (``timestamp_ntz``) that ``zone`` showed at ``instant``."""
     return F.convert_timezone(None, F.lit(zone), instant)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import wall_literal
 from skyledger.operators.common import mean_parts
 
 
@@ -21,8 +22,7 @@ def grouped_avg(df: DataFrame, keys: Sequence[str], measures: dict[str, str], co
 
 def trailing_window(time_col: str, as_of, span: dt.timedelta) -> Column:
     """Rows from ``as_of - span`` to ``as_of``, both ends included."""
-    end = F.lit(as_of)
-    return F.col(time_col).between(end - F.lit(span), end)
+    return F.col(time_col).between(wall_literal(as_of - span), wall_literal(as_of))
 
 
 def trailing_avg(

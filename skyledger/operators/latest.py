@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import wall_literal
 from skyledger.operators.common import last_non_null, row_at_max, row_at_min
 
 
@@ -44,5 +45,5 @@ def latest_row_as_of(
     ``as_of`` (all records when ``as_of`` is None); ties on time go to the
     largest ``tiebreak`` values."""
     if as_of is not None:
-        df = df.filter(F.col(time_col) <= F.lit(as_of))
+        df = df.filter(F.col(time_col) <= wall_literal(as_of))
     return last_row_per_key(df, keys, [time_col, *tiebreak], cols)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.functions.clock import audit_stamp
+from skyledger.functions.clock import audit_stamp, wall_literal
 from skyledger.operators import aggregates as agg
 from skyledger.operators.latest import first_row_per_key
 from skyledger.operators.merge import enrich, first_write_wins
@@ -94,15 +94,15 @@ def forecast_rows(spark: SparkSession, tables_dir: str, history_dir: str | None
     cols = [*FORECAST_KEY, "temp", "probprec", "prec"]
     hist = stored_history(spark, tables_dir, history_dir)
     if window is not None:
-        hist = hist.filter(F.col("hloc").between(F.lit(window[0]), F.lit(window[1])))
+        hist = hist.filter(F.col("hloc").between(wall_literal(window[0]), wall_literal(window[1])))
     rows = keyed(hist).select(*cols)
     if history_dir:
         return rows
     typed = typed_feed(spark, tables_dir)
     given = read_table(spark, tables_dir, "forecast_history")
     if window is not None:
-        typed = typed.filter(F.col("hloc").between(F.lit(window[0]), F.lit(window[1])))
-        given = given.filter(F.col("hloc").between(F.lit(window[0]), F.lit(window[1])))
+        typed = typed.filter(F.col("hloc").between(wall_literal(window[0]), wall_literal(window[1])))
+        given = given.filter(F.col("hloc").between(wall_literal(window[0]), wall_literal(window[1])))
     adds = intended_additions(typed, given, value_cols=["temp", "probprec", "prec"])
     return rows.unionByName(adds.select(*cols))
 
@@ -110,7 +110,7 @@ def forecast_rows(spark: SparkSession, tables_dir: str, history_dir: str | None
 def history_within(history: DataFrame, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
     """Stored history limited to hours in [lo, hi]; on a table partitioned
     by ``hloc_date`` only those dates' partitions are read."""
-    cond = F.col("hloc").between(F.lit(lo), F.lit(hi))
+    cond = F.col("hloc").between(wall_literal(lo), wall_literal(hi))
     if "hloc_date" in history.columns:
         cond = cond & F.col("hloc_date").between(F.lit(lo.date()), F.lit(hi.date()))
     return history.filter(cond)

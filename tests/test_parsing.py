@@ -40,3 +40,21 @@ def test_local_hour_ignores_session_zone(spark):
         assert one(spark, parse_local_hour, ["20240407T02"]) == [dt.datetime(2024, 4, 7, 2)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_results_do_not_depend_on_session_zone(spark, sf001):
+    """The flagship and the run log give the same rows in any session zone."""
+    from skyledger.plans import history, runlog
+    from tests.compare import multiset, rows_of_spark
+
+    def run():
+        return (multiset(rows_of_spark(history.recent_weather_by_municipality(spark, sf001))),
+                multiset(rows_of_spark(runlog.run_event_log(spark, sf001).drop("observed_at"))))
+
+    utc = run()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Mexico_City")
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
