@@ -76,7 +76,9 @@ def history_load_intended(spark: SparkSession, tables_dir: str, history_dir: str
     if history_dir and run_ts is None:
         run_ts = dt.datetime.now(dt.timezone.utc)
     stamp = F.lit(run_ts) if run_ts is not None else None
-    adds = intended_additions(typed_feed(spark, tables_dir), stored_history(spark, tables_dir, history_dir), stamp)
+    typed = typed_feed(spark, tables_dir)
+    stored = stored_history(spark, tables_dir, history_dir, hours=hour_range(typed))
+    adds = intended_additions(typed, stored, stamp)
     if not history_dir:
         return adds
     append_partitioned(adds.withColumn("hloc_date", F.to_date("hloc")), history_dir, ["hloc_date"])
@@ -107,6 +109,14 @@ def forecast_rows(spark: SparkSession, tables_dir: str, history_dir: str | None
     return rows.unionByName(adds.select(*cols))
 
 
+def hour_range(typed: DataFrame) -> tuple[dt.datetime, dt.datetime] | None:
+    """The smallest and largest forecast hour of the keyed records (one small
+    aggregate), so that only that span of stored history is read: a left
+    anti join gets no dynamic partition pruning from Spark."""
+    lo, hi = keyed(typed).agg(F.min("hloc"), F.max("hloc")).first()
+    return None if lo is None else (lo, hi)
+
+
 def history_within(history: DataFrame, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
     """Stored history limited to hours in [lo, hi]; on a table partitioned
     by ``hloc_date`` only those dates' partitions are read."""
