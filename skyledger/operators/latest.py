@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import wall_literal
 from skyledger.operators.common import last_non_null, row_at_max, row_at_min
 
-
 def latest_non_null_per_key(
     df: DataFrame, keys: Sequence[str], time_col: str, order: Sequence[str], fields: Sequence[str]
 ) -> DataFrame:

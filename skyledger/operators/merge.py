@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from skyledger.operators.common import checked_broadcast
 from skyledger.operators.latest import first_row_per_key
 
-
 def new_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``batch`` whose key is not in ``target`` (a left anti join).
 

@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import feed as ops
-from skyledger.plans.inputs import accepted, feed_tables, typed_feed
-from skyledger.sources.sinks import overwrite_partitions
-from skyledger.plans.inputs import TYPED_FEED_SQL, double_sql, hour_sql, int_sql
+from skyledger.plans.inputs import accepted, double_sql, feed_tables, hour_sql, int_sql, typed_feed, TYPED_FEED_SQL
 from skyledger.schemas import DOUBLE_FIELDS as _DOUBLES, INT_FIELDS as _INTS, TEXT_FIELDS as _TEXTS
-
+from skyledger.sources.sinks import overwrite_partitions
 
 def payload_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A verdict for every landed payload; only ``ok`` payloads are loaded by

@@ -8,13 +8,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.latest import last_row_per_key, latest_non_null_per_key, latest_row_as_of
 from skyledger.operators import aggregates as agg
 from skyledger.operators import municipal as mun
-from skyledger.operators.latest import last_row_per_key, latest_non_null_per_key, latest_row_as_of
-from skyledger.plans.inputs import typed_feed
+from skyledger.plans.inputs import typed_feed, TYPED_FEED_SQL
 from skyledger.schemas import FORECAST_KEY
 from skyledger.sources.tables import read_table
-from skyledger.plans.inputs import TYPED_FEED_SQL
 
 # Default local hour for point-in-time questions.
 DEFAULT_AS_OF = dt.datetime(2024, 5, 15, 12, 0)

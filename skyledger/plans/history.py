@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.clock import audit_stamp, wall_literal
-from skyledger.operators import aggregates as agg
 from skyledger.operators.latest import first_row_per_key
 from skyledger.operators.merge import enrich, first_write_wins
 from skyledger.operators.municipal import current_values
+from skyledger.operators import aggregates as agg
 from skyledger.plans.forecasts import ARRIVAL, DEFAULT_AS_OF, keyed
-from skyledger.plans.inputs import typed_feed
+from skyledger.plans.inputs import typed_feed, TYPED_FEED_SQL
 from skyledger.schemas import FORECAST_KEY, HISTORY_SCHEMA, PLACE_KEY
 from skyledger.sources.sinks import append_partitioned, overwrite_partitions, read_parquet_or_empty, write_new_table
 from skyledger.sources.tables import read_table, row_count_bound, table_path
-from skyledger.plans.inputs import TYPED_FEED_SQL
 
 # Span of the flagship's trailing window: as_of - 2 hours .. as_of, both ends included.
 TRAILING_SPAN = dt.timedelta(hours=2)

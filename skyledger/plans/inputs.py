@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators.feed import accepted_records, payload_gate, type_records
 from skyledger.sources.tables import read_table, row_count_bound, spread
 
-
 def feed_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The payload manifest and the records, both with declared schemas
     (records as text, never inferred)."""

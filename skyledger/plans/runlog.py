@@ -8,7 +8,6 @@ from skyledger.operators import runlog as ops
 from skyledger.sources.sinks import write_new_table
 from skyledger.sources.tables import read_table, table_path
 
-
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "run_events")
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from skyledger.schemas import MUNICIPAL_CSV_SCHEMA
 
-
 class HeaderMismatch(ValueError):
     """A CSV file's header lacks a declared column."""
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
                 batch_size: int = 10_000, writers: int | None = None) -> None:
     """Append ``df`` to ``table``; each partition writes over its own

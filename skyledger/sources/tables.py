@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import TABLE_SCHEMAS
 
-
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

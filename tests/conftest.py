@@ -4,7 +4,6 @@ import pytest
 
 from skyledger.session import local_session
 
-
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:

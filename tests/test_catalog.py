@@ -8,7 +8,6 @@ import pytest
 
 from skyledger.sources.catalog import ensure_tables, insert_by_columns
 
-
 def test_tables_created_once_and_filled_by_columns(spark):
     wh = tempfile.mkdtemp(prefix="skyledger-wh-")
     ensure_tables(spark, wh)

@@ -4,8 +4,8 @@ test."""
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
+import pytest
 
 from skyledger.operators.aggregates import trailing_avg
 from skyledger.operators.latest import latest_non_null_per_key

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.parsing import parse_double, parse_int, parse_local_hour
 
-
 def one(spark, expr, values, ddl="v string"):
     df = spark.createDataFrame([(v,) for v in values], ddl)
     return [r[0] for r in df.select(expr(F.col("v"))).collect()]

@@ -13,7 +13,6 @@ from skyledger.operators.feed import payload_gate, type_records, accepted_record
 from skyledger.schemas import PAYLOADS_SCHEMA
 from skyledger.sources.payload_files import attach_payload_ids, read_payload_files
 
-
 def land(root, rel, data: bytes):
     path = os.path.join(root, rel)
     os.makedirs(os.path.dirname(path), exist_ok=True)

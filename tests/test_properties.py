@@ -3,9 +3,9 @@ rows are made up by the test."""
 
 import datetime as dt
 
-import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
+import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
