@@ -77,3 +77,27 @@ def test_rolling_avg_matches_brute_force(spark, rows):
         assert n == len(window)
         assert (m is None and not vals) or abs(m - sum(vals) / len(vals)) < 1e-9
     assert set(got) == {(k, t) for k, t, _ in data}
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd):
+    """The same input split into different partitions gives the same rows."""
+    from skyledger.operators.feed import accepted_records, payload_gate, type_records
+    from skyledger.plans.history import MEASURES, intended_additions
+    from skyledger.sources.tables import read_table
+    from tests.compare import multiset, rows_of_spark
+
+    payloads = read_table(spark, odd, "payloads")
+    history = read_table(spark, odd, "forecast_history")
+
+    def run(records):
+        gate = payload_gate(payloads, records)
+        typed = type_records(accepted_records(records, gate, 10**6))
+        adds = intended_additions(typed, history, value_cols=["payload_id", "temp", "prec"])
+        rolled = rolling_avg(typed.filter("ides is not null and idmun is not null and hloc is not null"),
+                             ["ides", "idmun"], "hloc", MEASURES, dt.timedelta(hours=2))
+        return [multiset(rows_of_spark(df)) for df in (gate, adds, rolled)]
+
+    records = read_table(spark, odd, "forecast_records")
+    base = run(records)
+    assert run(records.repartition(7)) == base
+    assert run(records.repartition(3, "pos").sortWithinPartitions("hloc")) == base
