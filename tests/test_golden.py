@@ -116,3 +116,35 @@ def test_run_log_merge(spark):
     assert join["exception"] == "can't read\n Details: line 3"
     assert sorted(r["id"] for r in got.values()) == [1, 2]
     assert load["inserted_at"] == dt.datetime(2023, 9, 5, 18, 0, 12)
+
+
+def test_run_hour_label_follows_the_zone_rules(spark):
+    from skyledger.functions.clock import run_hour_label
+
+    df = spark.createDataFrame([(dt.datetime(2023, 9, 5, 18, tzinfo=dt.timezone.utc),),
+                                (dt.datetime(2022, 7, 5, 18, tzinfo=dt.timezone.utc),)], "t timestamp")
+    assert [r[0] for r in df.select(run_hour_label(F.col("t"))).collect()] == ["2023-09-05T12", "2022-07-05T13"]
+
+
+def test_as_written_load_keys_on_name_and_hour(spark, typed):
+    snap = snapshot(typed)
+    empty = spark.createDataFrame([], "nmun string, hloc timestamp_ntz")
+    first = load_snapshot(spark, snap, empty)
+    # Replaying the same snapshot adds nothing.
+    assert load_snapshot(spark, snap, first.select("nmun", "hloc")).count() == 0
+    # A NULL name on both sides never matches, so such a row always passes.
+    with_null = snap.unionByName(snap.filter("nmun = 'Brisa'").withColumn("nmun", F.lit(None).cast("string")))
+    stored = first.select("nmun", "hloc").unionByName(spark.createDataFrame([(None, h(12))], "nmun string, hloc timestamp_ntz"))
+    assert load_snapshot(spark, with_null, stored).count() == 1
+
+
+def test_new_name_for_a_stored_code_and_hour_skips_the_summary(spark, typed):
+    snap = snapshot(typed)
+    empty = spark.createDataFrame([], "nmun string, hloc timestamp_ntz")
+    history = load_snapshot(spark, snap, empty).drop("payload_id")
+    summary = summary_groups(history, spark.createDataFrame([], "id_municipio int, dia_local timestamp_ntz"))
+    renamed = typed.filter("pos = 3").withColumn("nmun", F.lit("Alba Nueva")).withColumn("payload_id", F.lit(2).cast("bigint"))
+    later = load_snapshot(spark, snapshot(renamed), history.select("nmun", "hloc")).drop("payload_id")
+    assert later.count() == 1
+    stored = summary.select("id_municipio", "dia_local")
+    assert summary_groups(history.unionByName(later), stored).count() == 0
