@@ -53,3 +53,13 @@ def mean_parts(measures: Sequence[str]) -> list[Column]:
         parts.append(F.sum(m).alias(f"_sum_{m}"))
         parts.append(F.count(m).alias(f"_cnt_{m}"))
     return parts
+
+
+def filter_by_key(df: DataFrame, **equals) -> DataFrame:
+    """Rows whose columns equal the given values, e.g.
+    ``filter_by_key(log, dag="forecast_hourly_load", task="load")``; the
+    equalities reach the scan as pushed filters."""
+    cond = F.lit(True)
+    for col, value in equals.items():
+        cond = cond & (F.col(col) == F.lit(value))
+    return df.filter(cond)

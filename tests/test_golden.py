@@ -148,3 +148,10 @@ def test_new_name_for_a_stored_code_and_hour_skips_the_summary(spark, typed):
     assert later.count() == 1
     stored = summary.select("id_municipio", "dia_local")
     assert summary_groups(history.unionByName(later), stored).count() == 0
+
+
+def test_filter_by_key(spark):
+    from skyledger.operators.common import filter_by_key
+
+    log = spark.createDataFrame([("d", "load", 1), ("d", "join", 2), ("e", "load", 3)], "dag string, task string, id int")
+    assert [r["id"] for r in filter_by_key(log, dag="d", task="load").collect()] == [1]
