@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.clock import audit_stamp, wall_literal
+from skyledger.functions.parsing import parse_local_hour
 from skyledger.operators.latest import first_row_per_key
 from skyledger.operators.merge import enrich, first_write_wins
 from skyledger.operators.municipal import current_values
@@ -76,7 +77,8 @@ def history_load_intended(spark: SparkSession, tables_dir: str, history_dir: str
         run_ts = dt.datetime.now(dt.timezone.utc)
     stamp = F.lit(run_ts) if run_ts is not None else None
     typed = typed_feed(spark, tables_dir)
-    stored = stored_history(spark, tables_dir, history_dir, hours=hour_range(typed))
+    span = hour_range(read_table(spark, tables_dir, "forecast_records"))
+    stored = stored_history(spark, tables_dir, history_dir, hours=span)
     adds = intended_additions(typed, stored, stamp)
     if not history_dir:
         return adds
@@ -108,11 +110,14 @@ def forecast_rows(spark: SparkSession, tables_dir: str, history_dir: str | None
     return rows.unionByName(adds.select(*cols))
 
 
-def hour_range(typed: DataFrame) -> tuple[dt.datetime, dt.datetime] | None:
-    """The smallest and largest forecast hour of the keyed records (one small
-    aggregate), so that only that span of stored history is read: a left
-    anti join gets no dynamic partition pruning from Spark."""
-    lo, hi = keyed(typed).agg(F.min("hloc"), F.max("hloc")).first()
+def hour_range(records: DataFrame) -> tuple[dt.datetime, dt.datetime] | None:
+    """The smallest and largest forecast hour of the landed records, from
+    their ``hloc`` text alone (one narrow scan and aggregate), so that only
+    that span of stored history is read: a left anti join gets no dynamic
+    partition pruning from Spark.  Rejected payloads can only widen the
+    span, which keeps it a safe bound."""
+    hour = parse_local_hour(F.col("hloc"))
+    lo, hi = records.agg(F.min(hour), F.max(hour)).first()
     return None if lo is None else (lo, hi)
 
 
