@@ -143,3 +143,24 @@ def namesakes(typed: DataFrame) -> DataFrame:
         )
         .filter(F.col("n_places") >= 2)
     )
+
+
+def lead_drift(typed: DataFrame) -> DataFrame:
+    """Per forecast lead (``nhor``), how far earlier forecasts of a place and
+    hour were from its newest one: records, places-hours, mean and largest
+    absolute temperature change.
+
+    The newest temperature per key is a partial aggregate; records join it on
+    the whole key (state, municipality, hour), so a busy place is spread over
+    its hours."""
+    t = typed.filter(F.col("temp").isNotNull() & F.col("nhor").isNotNull())
+    final = t.groupBy("ides", "idmun", "hloc").agg(
+        F.max_by("temp", F.struct("fetched_at", "payload_id", "pos")).alias("_final")
+    )
+    change = F.abs(F.col("temp") - F.col("_final"))
+    return t.join(final, ["ides", "idmun", "hloc"]).groupBy("nhor").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_distinct("ides", "idmun", "hloc").alias("n_forecasts"),
+        F.avg(change).alias("mean_abs_change"),
+        F.max(change).alias("max_abs_change"),
+    )

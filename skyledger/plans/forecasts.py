@@ -98,6 +98,13 @@ def namesake_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_municipal_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mun.coverage(typed_feed(spark, tables_dir), read_table(spark, tables_dir, "municipal_values"))
 
+def forecast_lead_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much temperature forecasts still change as the hour approaches:
+    per lead (``nhor``), the mean and largest absolute difference between a
+    forecast and the newest forecast of the same place and hour."""
+    return agg.lead_drift(keyed(typed_feed(spark, tables_dir)))
+
+
 # Reference SQL (DuckDB) for the queries above, over the stored tables as views.
 
 
@@ -175,3 +182,14 @@ SELECT f.cve_ent, f.cve_mun, 'forecast_only' AS side, f.n_records FROM f ANTI JO
 UNION ALL
 SELECT m.cve_ent, m.cve_mun, 'municipal_only', 0 FROM m ANTI JOIN f USING (cve_ent, cve_mun)
 """
+
+LEAD_DRIFT_SQL = TYPED_FEED_SQL + """
+, t AS (SELECT * FROM keyed WHERE temp IS NOT NULL AND nhor IS NOT NULL),
+final AS (
+  SELECT ides, idmun, hloc, arg_max(temp, [epoch_us(fetched_at), payload_id, pos]) AS final_temp
+  FROM t GROUP BY ides, idmun, hloc
+)
+SELECT nhor, count(*) AS n_records, count(DISTINCT (ides, idmun, hloc)) AS n_forecasts,
+       avg(abs(temp - final_temp)) AS mean_abs_change, max(abs(temp - final_temp)) AS max_abs_change
+FROM t JOIN final USING (ides, idmun, hloc) GROUP BY nhor
+"""

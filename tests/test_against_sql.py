@@ -18,6 +18,7 @@ CASES = {
     "latest_row_per_municipality": (forecasts.latest_row_per_municipality, forecasts.LATEST_ROW_PER_MUNICIPALITY_SQL),
     "hourly_avg_by_municipality": (forecasts.hourly_avg_by_municipality, forecasts.HOURLY_AVG_SQL),
     "forecast_revisions": (forecasts.forecast_revisions, forecasts.FORECAST_REVISIONS_SQL),
+    "forecast_lead_drift": (forecasts.forecast_lead_drift, forecasts.LEAD_DRIFT_SQL),
     "daily_temperature_extremes": (forecasts.daily_temperature_extremes, forecasts.DAILY_EXTREMES_SQL),
     "state_hourly_summary": (forecasts.state_hourly_summary, forecasts.STATE_HOURLY_SQL),
     "forecast_coverage_by_hour": (forecasts.forecast_coverage_by_hour, forecasts.COVERAGE_BY_HOUR_SQL),

@@ -9,7 +9,7 @@ JOBS = [
     feed.payload_gate, feed.parse_feed_records, feed.check_constraints, feed.quarantine_feed_records,
     feed.feed_quality_report, feed.payload_lateness,
     forecasts.latest_values_by_name, forecasts.latest_row_per_municipality, forecasts.hourly_avg_by_municipality,
-    forecasts.forecast_revisions, forecasts.daily_temperature_extremes, forecasts.state_hourly_summary,
+    forecasts.forecast_revisions, forecasts.forecast_lead_drift, forecasts.daily_temperature_extremes, forecasts.state_hourly_summary,
     forecasts.forecast_coverage_by_hour, forecasts.approx_municipalities_per_hour,
     forecasts.approx_temperature_quantiles, forecasts.namesake_report, forecasts.forecast_municipal_coverage,
     history.history_load_intended, history.recent_weather_by_municipality, history.rolling_two_hour_avg,
