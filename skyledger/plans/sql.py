@@ -15,19 +15,21 @@ DEFAULT_STATEMENT = """
 SELECT h.ides, count(*) AS n_rows, avg(h.temp) AS avg_temp,
        count(DISTINCT h.idmun) AS n_municipalities
 FROM forecast_history h
-WHERE h.hloc >= :since
+WHERE h.hloc >= CAST(:since AS TIMESTAMP_NTZ)
 GROUP BY h.ides
 """
 
+# Default binding: every stored hour.
+DEFAULT_ARGS = {"since": "2000-01-01 00:00:00"}
+
 
 def sql_over_tables(spark: SparkSession, tables_dir: str, statement: str = DEFAULT_STATEMENT,
                     args: dict | None = None) -> DataFrame:
     """Run ``statement`` with named parameters bound by Spark (never pasted
-    into the text) over temp views of the stored tables."""
-    import datetime as dt
-
+    into the text) over temp views of the stored tables.  Values are bound
+    as data, so quotes or apostrophes in them cannot change the statement."""
     for name in SQL_TABLES:
         read_table(spark, tables_dir, name).createOrReplaceTempView(name)
     if args is None and statement is DEFAULT_STATEMENT:
-        args = {"since": dt.datetime(2000, 1, 1)}
+        args = DEFAULT_ARGS
     return spark.sql(statement, args=args or {})
