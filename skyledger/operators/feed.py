@@ -134,11 +134,13 @@ def require_no_violations(violations: DataFrame, columns: list[str], what: str =
         raise ConstraintViolation(f"{what} stopped before writing: {r}")
 
 
-def quarantine(records: DataFrame, gate: DataFrame) -> DataFrame:
+def quarantine(records: DataFrame, gate: DataFrame, payload_bound: int) -> DataFrame:
     """Records of status-200 payloads that cannot be loaded, with the first
-    reason that applies: ``corrupt``, ``rejected_payload`` or ``no_key``."""
-    g = gate.select("payload_id", "status", "verdict")
-    j = records.join(g, "payload_id").filter(F.col("status") == 200)
+    reason that applies: ``corrupt``, ``rejected_payload`` or ``no_key``.
+    The verdicts (one row per payload) are broadcast when ``payload_bound``
+    shows they are few, so records are never shuffled for this join."""
+    g = gate.filter(F.col("status") == 200).select("payload_id", "verdict")
+    j = records.join(checked_broadcast(g, payload_bound), "payload_id")
     no_key = (
         parse_int(F.col("ides")).isNull()
         | parse_int(F.col("idmun")).isNull()

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import feed as ops
+from skyledger.operators.common import checked_broadcast
 from skyledger.plans.inputs import accepted, double_sql, feed_tables, hour_sql, int_sql, typed_feed, TYPED_FEED_SQL
 from skyledger.schemas import DOUBLE_FIELDS as _DOUBLES, INT_FIELDS as _INTS, TEXT_FIELDS as _TEXTS
 from skyledger.sources.sinks import overwrite_partitions
+from skyledger.sources.tables import row_count_bound
 
 def payload_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A verdict for every landed payload; only ``ok`` payloads are loaded by
@@ -36,7 +38,7 @@ def quarantine_feed_records(spark: SparkSession, tables_dir: str, out_dir: str |
     set aside, so together they cover every record exactly once."""
     payloads, records = feed_tables(spark, tables_dir)
     g = ops.payload_gate(payloads, records)
-    q = ops.quarantine(records, g)
+    q = ops.quarantine(records, g, row_count_bound(spark, tables_dir, "payloads"))
     if out_dir:
         loadable = typed_feed(spark, tables_dir).filter(
             F.col("ides").isNotNull() & F.col("idmun").isNotNull() & F.col("hloc").isNotNull()
@@ -66,7 +68,8 @@ def payload_resends(spark: SparkSession, tables_dir: str, min_jaccard: float = 0
     similarity is exact for that pair."""
     payloads, records = feed_tables(spark, tables_dir)
     ok_status = payloads.filter(F.col("status") == 200)
-    return ops.resends(records.join(ok_status.select("payload_id"), "payload_id", "left_semi"), ok_status, min_jaccard)
+    ids = checked_broadcast(ok_status.select("payload_id"), row_count_bound(spark, tables_dir, "payloads"))
+    return ops.resends(records.join(ids, "payload_id", "left_semi"), ok_status, min_jaccard)
 
 
 # Reference SQL (DuckDB) for the queries above, over the stored tables as views.
