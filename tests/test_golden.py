@@ -155,3 +155,25 @@ def test_filter_by_key(spark):
 
     log = spark.createDataFrame([("d", "load", 1), ("d", "join", 2), ("e", "load", 3)], "dag string, task string, id int")
     assert [r["id"] for r in filter_by_key(log, dag="d", task="load").collect()] == [1]
+
+
+def test_run_log_merge_updates_both_rows_of_a_repeated_pair(spark):
+    def utc(hh):
+        return dt.datetime(2023, 9, 5, hh, tzinfo=dt.timezone.utc)
+
+    dag = ("forecast_hourly_load", "", None)
+    log = spark.createDataFrame([
+        (7, "forecast_hourly_load", "load", dt.datetime(2023, 9, 1, 1), "failed", "x", "", None, 1.0, "Op", "c", utc(1)),
+        (9, "forecast_hourly_load", "load", dt.datetime(2023, 9, 2, 1), "failed", "y", "", None, 2.0, "Op", "c", utc(2)),
+        (11, "other", "keep", dt.datetime(2023, 9, 2, 1), "success", "N/A", "", None, 3.0, "Op", "c", utc(3)),
+    ], TASK_LOG_SCHEMA)
+    events = spark.createDataFrame([
+        (1, dag, "load", "PythonOperator", True, utc(18), utc(19), 3600.0, None, None, utc(19)),
+        (2, dag, "new", "PythonOperator", True, utc(18), utc(19), 3600.0, None, None, utc(19)),
+    ], RUN_EVENTS_SCHEMA)
+    got = {r["id"]: r for r in refresh_status(log, events, 4).collect()}
+    assert sorted(got) == [7, 9, 11, 12]
+    for i in (7, 9):
+        assert (got[i]["state"], got[i]["cron"], got[i]["duration"]) == ("success", None, 3600.0)
+    assert got[11]["state"] == "success" and got[11]["exception"] == "N/A"
+    assert got[12]["task"] == "new" and got[12]["inserted_at"] == dt.datetime(2023, 9, 5, 19)
