@@ -92,10 +92,12 @@ def coverage_by_hour(typed: DataFrame) -> DataFrame:
     )
 
 
-def approx_places_by_hour(typed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_places_by_hour(typed: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per local hour, a HyperLogLog++ estimate of distinct municipalities
     (relative standard deviation ``rsd``) and the exact record count.  The
-    sketch merges map-side, so no per-hour set of places is ever built."""
+    sketch merges map-side, so no per-hour set of places is ever built; at
+    ``rsd`` 0.02 it holds 4096 registers (about 3 KB) per hour, and 95% of
+    estimates fall within two standard deviations (4%)."""
     return typed.filter(F.col("hloc").isNotNull()).groupBy("hloc").agg(
         F.approx_count_distinct(_place(), rsd).alias("approx_municipalities"),
         F.count(F.lit(1)).alias("n_records"),

@@ -75,7 +75,7 @@ def forecast_coverage_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame
     return agg.coverage_by_hour(typed_feed(spark, tables_dir))
 
 
-def approx_municipalities_per_hour(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_municipalities_per_hour(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
     return agg.approx_places_by_hour(typed_feed(spark, tables_dir), rsd)
 
 
