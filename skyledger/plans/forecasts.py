@@ -79,9 +79,11 @@ def approx_municipalities_per_hour(spark: SparkSession, tables_dir: str, rsd: fl
     return agg.approx_places_by_hour(typed_feed(spark, tables_dir), rsd)
 
 
-def approx_temperature_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
+def approx_temperature_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 1_000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of the newest forecast
-    temperatures per state and local day."""
+    temperatures per state and local day.  ``accuracy`` 1000 bounds the rank
+    error by 0.1% of a group's size, well inside 1%, with a small sketch per
+    group."""
     newest = newest_per_forecast(typed_feed(spark, tables_dir), ["temp"]).filter(F.col("temp").isNotNull())
     return agg.approx_quantiles(
         newest, [F.col("ides"), F.to_date("hloc").alias("day")], "temp", [0.1, 0.5, 0.9], ["p10", "p50", "p90"], accuracy
