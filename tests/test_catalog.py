@@ -26,3 +26,12 @@ def test_tables_created_once_and_filled_by_columns(spark):
     assert spark.table("forecast_summary").filter("temperatura_maxima_promedio IS NULL").count() == 1
     for t in ["forecast_summary", "forecast_history", "task_log", "forecast_enriched"]:
         spark.sql(f"DROP TABLE {t}")
+
+
+def test_scratch_folders_live_under_the_checkpoint_folder(spark):
+    from skyledger.session import checkpoint_root, scratch_dir
+
+    root = checkpoint_root(spark)
+    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    a, b = scratch_dir(spark, "job"), scratch_dir(spark, "job")
+    assert a.startswith(root + "/skyledger/job/") and b.startswith(root + "/skyledger/job/") and a != b
