@@ -177,3 +177,13 @@ def test_run_log_merge_updates_both_rows_of_a_repeated_pair(spark):
         assert (got[i]["state"], got[i]["cron"], got[i]["duration"]) == ("success", None, 3600.0)
     assert got[11]["state"] == "success" and got[11]["exception"] == "N/A"
     assert got[12]["task"] == "new" and got[12]["inserted_at"] == dt.datetime(2023, 9, 5, 19)
+
+
+def test_latest_row_respects_as_of(spark, sf001):
+    from skyledger.plans import forecasts
+
+    as_of = dt.datetime(2024, 5, 10, 6)
+    got = forecasts.latest_row_per_municipality(spark, sf001, as_of)
+    assert got.count() > 0
+    assert got.filter(F.col("hloc") > F.lit("2024-05-10 06:00:00").cast("timestamp_ntz")).count() == 0
+    assert got.groupBy("ides", "idmun").count().filter("count > 1").count() == 0
