@@ -101,3 +101,27 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     base = run(records)
     assert run(records.repartition(7)) == base
     assert run(records.repartition(3, "pos").sortWithinPartitions("hloc")) == base
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([200, 200, 200, 404, 503]),
+                          st.lists(st.booleans(), max_size=4)), min_size=1, max_size=12))
+def test_gate_verdicts_match_the_rules(spark, payloads):
+    from skyledger.operators.feed import payload_gate
+    from skyledger.schemas import PAYLOADS_SCHEMA, RECORDS_SCHEMA
+
+    manifest, records = [], []
+    for pid, (status, corrupt_flags) in enumerate(payloads):
+        manifest.append((pid, f"f{pid}.json.gz", status, dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc), None))
+        for pos, bad in enumerate(corrupt_flags):
+            # Made-up records: a corrupt one keeps only its raw text.
+            fields = [None] * 20 if bad else ["x"] * 20
+            records.append((pid, pos, *fields, "{broken" if bad else None))
+    got = {r["payload_id"]: (r["verdict"], r["n_records"], r["n_corrupt"]) for r in
+           payload_gate(spark.createDataFrame(manifest, PAYLOADS_SCHEMA),
+                        spark.createDataFrame(records, RECORDS_SCHEMA)).collect()}
+    for pid, (status, flags) in enumerate(payloads):
+        n_bad = sum(flags)
+        n_ok = len(flags) - n_bad
+        want = ("http_error" if status != 200 else "no_rows" if not flags else "corrupt" if n_bad else "ok")
+        assert got[pid] == (want, n_ok, n_bad)
