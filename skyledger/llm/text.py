@@ -59,7 +59,7 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
         return np.zeros(0, np.uint64)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _powers(BASE, len(values)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(INVERSE, len(values))[starts])
+    return mix((sums[ends] - sums[starts]) * _powers(INVERSE, len(sums))[starts])
 
 
 def word_spans(data: np.ndarray, table: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
