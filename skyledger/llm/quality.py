@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.descent import Adam, sigmoid
 from skyledger.llm.text import SPACED, span_hashes, word_spans
 from skyledger.sources.tables import read_table
 
@@ -99,30 +100,21 @@ class QualityModel:
         """The probability that each text is of good quality."""
         if not len(texts):
             return np.zeros(0)
-        return _sigmoid(self.logits(np.stack([pooled(t, self.vectors) for t in texts])) / self.temperature)
-
-
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
+        return sigmoid(self.logits(np.stack([pooled(t, self.vectors) for t in texts])) / self.temperature)
 
 
 def _fit_layers(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
-    """Gradient descent (Adam) on the log loss with a small weight penalty."""
+    """Minimise the log loss with a small weight penalty."""
     rng = np.random.default_rng(1)
     layers = [rng.normal(0, x.shape[1] ** -0.5, (x.shape[1], HIDDEN)), np.zeros(HIDDEN), rng.normal(0, HIDDEN ** -0.5, HIDDEN), np.zeros(())]
-    first, second, step = [np.zeros_like(w) for w in layers], [np.zeros_like(w) for w in layers], 0
+    descent = Adam(layers, rate=0.003)
     for _ in range(EPOCHS):
         for rows in np.array_split(rng.permutation(len(x)), max(1, len(x) // 64)):
-            step += 1
             w1, b1, w2, b2 = layers
             hidden = np.tanh(x[rows] @ w1 + b1)
-            error = (_sigmoid(hidden @ w2 + b2) - y[rows]) / len(rows)
+            error = (sigmoid(hidden @ w2 + b2) - y[rows]) / len(rows)
             back = np.outer(error, w2) * (1 - hidden ** 2)
-            slopes = [x[rows].T @ back + 1e-3 * w1, back.sum(axis=0), hidden.T @ error + 1e-3 * w2, error.sum()]
-            for i, slope in enumerate(slopes):
-                first[i] = 0.9 * first[i] + 0.1 * slope
-                second[i] = 0.999 * second[i] + 0.001 * slope ** 2
-                layers[i] = layers[i] - 0.003 * first[i] / (1 - 0.9 ** step) / (np.sqrt(second[i] / (1 - 0.999 ** step)) + 1e-8)
+            descent.step([x[rows].T @ back + 1e-3 * w1, back.sum(axis=0), hidden.T @ error + 1e-3 * w2, error.sum()])
     return layers
 
 
