@@ -84,6 +84,13 @@ def pooled(text: str | None, vectors: np.ndarray) -> np.ndarray:
     return np.concatenate([*means, [np.log1p(n), distinct / n ** 0.8, (words[1:] == words[:-1]).mean() if n > 1 else 0]]).astype(np.float32)
 
 
+def _trust(features: np.ndarray) -> np.ndarray:
+    """How far each feature of a document counts: the mean vector of a few words
+    says little."""
+    words = np.expm1(features[:, 2 * WIDTH:2 * WIDTH + 1])
+    return np.hstack([np.repeat(words / (words + 20), WIDTH, axis=1), np.repeat(words / (words + 2), WIDTH + 3, axis=1)])
+
+
 @dataclass
 class QualityModel:
     vectors: np.ndarray
@@ -92,9 +99,12 @@ class QualityModel:
     layers: list[np.ndarray]
     temperature: float = 1.0
 
+    def inputs(self, features: np.ndarray) -> np.ndarray:
+        return (features - self.mean) / self.scale * _trust(features)
+
     def logits(self, features: np.ndarray) -> np.ndarray:
         w1, b1, w2, b2 = self.layers
-        return np.tanh((features - self.mean) / self.scale @ w1 + b1) @ w2 + b2
+        return np.tanh(self.inputs(features) @ w1 + b1) @ w2 + b2
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """The probability that each text is of good quality."""
@@ -126,8 +136,8 @@ def fit(texts: list[str | None], labels: np.ndarray) -> QualityModel:
     y = np.asarray(labels, float)
     if held.all():
         held = ~held
-    mean, scale = x[~held].mean(axis=0), x[~held].std(axis=0) + 1e-3
-    model = QualityModel(vectors, mean, scale, _fit_layers((x[~held] - mean) / scale, y[~held]))
+    model = QualityModel(vectors, x[~held].mean(axis=0), x[~held].std(axis=0) + 1e-3, [])
+    model.layers = _fit_layers(model.inputs(x[~held]), y[~held])
     if held.any():
         logits, options = model.logits(x[held]), np.geomspace(0.5, 8, 40)
         losses = [np.logaddexp(0, np.where(y[held] == 1, -1, 1) * logits / t).mean() for t in options]
