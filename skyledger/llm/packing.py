@@ -102,7 +102,7 @@ def shortest_pack_first(histogram: dict[int, int], capacity: int) -> list[Placed
     return placed
 
 
-def _tokenize(path: str, capacity: int, end_id: int):
+def _tokenize(path: str, capacity: int, end_id: int, stored: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Ids of each document, and how many tails of its length and how many
         whole sequences this task has seen before it."""
@@ -111,7 +111,7 @@ def _tokenize(path: str, capacity: int, end_id: int):
         for batch in batches:
             ids, tokens, rank, before = [], [], [], []
             for text in batch.column(1):
-                own = np.array([*encode(text.as_py() or ""), end_id], "<u4")
+                own = np.array([*encode(text.as_py() or ""), end_id], stored)
                 ids.append(own.tobytes())
                 tokens.append(len(own))
                 rank.append(seen[len(own) % capacity])
@@ -142,9 +142,11 @@ def pack_documents(
     """
     spark = docs.sparkSession
     kind = docs.schema[id_col].dataType.simpleString()
+    # Two bytes hold an id of most vocabularies.
+    stored = "<u2" if max(load_tokenizer(tokenizer).max_token_value, end_id) < 1 << 16 else "<u4"
     tokens = written(
         docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(
-            _tokenize(tokenizer, capacity, end_id),
+            _tokenize(tokenizer, capacity, end_id, stored),
             f"id {kind}, ids binary, tokens long, task int, rank long, whole long"),
         "tokens").withColumn("tail", (F.col("tokens") % capacity).cast("int"))
 
@@ -179,7 +181,7 @@ def pack_documents(
         for batch in batches:
             id_type = batch.schema.field("id").type
             for name, ids, n, rank, first in zip(*(batch.column(i) for i in range(5))):
-                name, ids, n, rank, first = name.as_py(), ids.as_py(), n.as_py(), rank.as_py(), first.as_py()
+                name, ids, n, rank, first = name.as_py(), np.frombuffer(ids.as_py(), stored), n.as_py(), rank.as_py(), first.as_py()
                 pieces = [(i * capacity, capacity, packed + first + i, 0) for i in range(n // capacity)]
                 if n % capacity:
                     own = places.value[n % capacity]
@@ -187,8 +189,8 @@ def pack_documents(
                     pieces += [(n - n % capacity + s, k, q + rank - r, o) for _, r, _, s, k, q, o in own.tolist()]
                 for start, length, sequence, offset in pieces:
                     names.append(name)
-                    rows.append((ids[4 * start:4 * (start + length)], start, length, n, sequence, offset))
-                size += len(ids)
+                    rows.append((ids[start:start + length].astype("<u4").tobytes(), start, length, n, sequence, offset))
+                size += 4 * n
                 if size > BATCH_BYTES:
                     yield out()
                     names, rows, size = [], [], 0
