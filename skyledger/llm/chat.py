@@ -64,14 +64,19 @@ def answers(messages: DataFrame) -> DataFrame:
 
 def _origins(links: DataFrame) -> DataFrame:
     """The first message that answers lead back to (``root``) and how many
-    answers away it is (``depth``).  Each round doubles the way gone."""
-    ways = written(links.select("id", F.coalesce("parent", "id").alias("root"), F.col("parent").isNotNull().cast("int").alias("depth")), "answers")
-    while True:
-        onward = ways.select(F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more")).where("more > 0")
-        if ways.join(onward, "root", "left_semi").isEmpty():
-            return ways
-        ways = written(ways.join(onward, "root", "left").select(
-            "id", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "answers")
+    answers away it is (``depth``).  Each round doubles the way gone by the
+    messages that haven't arrived; the others rest."""
+    found = links.where("parent is null").select("id", F.col("id").alias("root"), F.lit(0).alias("depth"))
+    going = links.where("parent is not null").select("id", F.col("parent").alias("at"), F.lit(1).alias("depth"))
+    while not going.isEmpty():
+        onward = found.withColumn("arrived", F.lit(True)).unionByName(
+            going.withColumnRenamed("at", "root").withColumn("arrived", F.lit(False))
+        ).select(F.col("id").alias("at"), "root", F.col("depth").alias("more"), "arrived")
+        moved = written(going.join(onward, "at").select(
+            "id", F.col("root").alias("at"), (F.col("depth") + F.col("more")).alias("depth"), "arrived"), "answers")
+        found = found.unionByName(moved.where("arrived").select("id", F.col("at").alias("root"), "depth"))
+        going = moved.where("not arrived").drop("arrived")
+    return found
 
 
 def conversations(messages: DataFrame, id_col: str = "message_id", time_col: str = "sent_at", role_col: str = "role", text_col: str = "text") -> DataFrame:
