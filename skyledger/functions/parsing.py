@@ -19,9 +19,9 @@ _DECIMAL = "decimal(38,12)"
 
 # Local-hour layouts accepted for ``hloc``, as regular expressions over the whole text:
 # yyyyMMdd'T'HH, yyyy-MM-dd HH:mm:ss, yyyy-MM-dd'T'HH:mm:ss and a bare yyyy-MM-dd (midnight).
-HOUR_COMPACT = r"^(\d{4})(\d{2})(\d{2})T(\d{2})$"
-HOUR_SECONDS = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
-HOUR_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
+HOUR_COMPACT = r"^(\d{4})(\d{2})(\d{2})T(\d{2})\z"
+HOUR_SECONDS = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):([0-5]\d)\z"
+HOUR_DATE = r"^(\d{4})-(\d{2})-(\d{2})\z"
 
 
 def _trimmed(c: Column) -> Column:
@@ -41,8 +41,12 @@ def parse_double(c: Column) -> Column:
 
 def parse_int(c: Column) -> Column:
     """Numeric text rounded half away from zero to an integer (``'09'`` and
-    ``'9.0'`` both give 9); out-of-range or non-numeric text gives NULL."""
-    return F.round(parse_decimal(c), 0).try_cast("int")
+    ``'9.0'`` both give 9); out-of-range or non-numeric text gives NULL.  The
+    first decimal place alone decides, so a long fraction is cut there before
+    the decimal type could round it up."""
+    text = _trimmed(c)
+    cut = F.when(F.length(text) > 13, F.regexp_replace(text, r"^([+-]?\d*\.\d)\d+\z", "$1")).otherwise(text)
+    return F.round(cut.try_cast(_DECIMAL), 0).try_cast("int")
 
 
 def _digits(c: Column, start: int, length: int) -> Column:

@@ -202,8 +202,9 @@ def payload_lateness(typed: DataFrame) -> DataFrame:
 
 
 def record_hashes(records: DataFrame) -> DataFrame:
-    """Each record of each payload as a 64-bit hash of its raw text."""
-    fields = [F.col(f) for f in FEED_FIELDS] + [F.col("corrupt_record")]
+    """Each record of each payload as a 64-bit hash of its raw text.  A hash
+    skips NULLs, so fields are marked: ``('0', NULL)`` is not ``(NULL, '0')``."""
+    fields = [F.coalesce(F.concat(F.lit("="), f), F.lit("")) for f in [*FEED_FIELDS, "corrupt_record"]]
     return records.select("payload_id", F.xxhash64(*fields).alias("h"))
 
 
@@ -217,28 +218,27 @@ def minhash_signatures(hashes: DataFrame, n_hashes: int) -> DataFrame:
 
 
 def resend_candidates(signatures: DataFrame, payloads: DataFrame, bands: int, rows: int) -> DataFrame:
-    """For each payload, an earlier payload that shares a whole band of its
-    signature (locality-sensitive hashing).  Each band bucket links its
-    payloads only to the bucket's earliest payload, so no pairs within a
-    bucket are formed; of several bands the earliest original is kept."""
+    """For each payload, the earlier payloads it may re-send: at most one for
+    each band of its signature (locality-sensitive hashing) and one for the
+    whole signature, which only full copies share.  Each bucket links its
+    payloads to the bucket's earliest payload, so no pairs within a bucket are
+    formed."""
     sig = signatures.join(payloads.select("payload_id", "fetched_at"), "payload_id")
+    parts = [range(b * rows, (b + 1) * rows) for b in range(bands)] + [range(bands * rows)]
     band_keys = F.array(*[
-        F.struct(F.lit(b).alias("_band"),
-                 F.xxhash64(F.lit(b), *[F.col(f"_m{b * rows + j}") for j in range(rows)]).alias("_bucket"))
-        for b in range(bands)
+        F.struct(F.lit(b).alias("_band"), F.xxhash64(F.lit(b), *[F.col(f"_m{i}") for i in part]).alias("_bucket"))
+        for b, part in enumerate(parts)
     ])
     banded = sig.select("payload_id", "fetched_at", F.explode(band_keys).alias("_k")).select(
         "payload_id", "fetched_at", "_k._band", "_k._bucket"
     )
-    first = banded.groupBy("_band", "_bucket").agg(
-        F.min_by(F.struct("fetched_at", "payload_id"), F.struct("fetched_at", "payload_id")).alias("_first")
-    )
+    first = banded.groupBy("_band", "_bucket").agg(F.min(F.struct("fetched_at", "payload_id")).alias("_first"))
     linked = banded.join(first, ["_band", "_bucket"]).filter(F.col("_first.payload_id") != F.col("payload_id"))
-    return linked.groupBy("payload_id", "fetched_at").agg(F.min("_first").alias("_orig")).select(
+    return linked.select(
         "payload_id", "fetched_at",
-        F.col("_orig.payload_id").alias("original_payload_id"),
-        F.col("_orig.fetched_at").alias("original_fetched_at"),
-    )
+        F.col("_first.payload_id").alias("original_payload_id"),
+        F.col("_first.fetched_at").alias("original_fetched_at"),
+    ).distinct()
 
 
 def resends(records: DataFrame, payloads: DataFrame, min_jaccard: float = 0.9, n_hashes: int = 32,
@@ -247,28 +247,27 @@ def resends(records: DataFrame, payloads: DataFrame, min_jaccard: float = 0.9, n
     Jaccard similarity of at least ``min_jaccard``, with that payload, the
     exact similarity and the delay between the fetches.  Candidates come from
     MinHash banding; each candidate pair is then verified exactly with a
-    record-level join, so every reported similarity is exact."""
+    record-level join, and of a payload's verified originals the earliest is
+    reported."""
     hashes = record_hashes(records)
     sigs = minhash_signatures(hashes, n_hashes)
     cand = resend_candidates(sigs, payloads, bands, n_hashes // bands)
     # Exact check of each candidate pair over the distinct records of the
     # payloads involved only.
     pairs = cand.select("payload_id", "original_payload_id")
-    mine = hashes.join(pairs, "payload_id").distinct()
-    theirs = (
-        hashes.join(pairs.select(F.col("original_payload_id").alias("payload_id")).distinct(), "payload_id")
-        .distinct()
-        .select(F.col("payload_id").alias("original_payload_id"), "h")
-    )
-    shared = mine.join(theirs, ["original_payload_id", "h"]).groupBy("payload_id").agg(
-        F.count(F.lit(1)).alias("shared_records")
-    )
-    n_mine = mine.groupBy("payload_id").agg(F.count(F.lit(1)).alias("n_distinct"))
-    n_theirs = theirs.groupBy("original_payload_id").agg(F.count(F.lit(1)).alias("_n_orig"))
-    j = cand.join(shared, "payload_id").join(n_mine, "payload_id").join(n_theirs, "original_payload_id")
+    involved = pairs.select("payload_id").union(pairs.select("original_payload_id")).distinct()
+    distinct = hashes.join(involved, "payload_id").distinct()
+    sizes = distinct.groupBy("payload_id").agg(F.count("*").alias("n_distinct"))
+    theirs = distinct.select(F.col("payload_id").alias("original_payload_id"), "h")
+    shared = distinct.join(pairs, "payload_id").join(theirs, ["original_payload_id", "h"]).groupBy(
+        "payload_id", "original_payload_id").agg(F.count("*").alias("shared_records"))
+    original_sizes = sizes.select(F.col("payload_id").alias("original_payload_id"), F.col("n_distinct").alias("_n_orig"))
+    j = cand.join(shared, ["payload_id", "original_payload_id"]).join(sizes, "payload_id").join(original_sizes, "original_payload_id")
     jaccard = F.col("shared_records") / (F.col("n_distinct") + F.col("_n_orig") - F.col("shared_records"))
     delay = (F.unix_micros("fetched_at") - F.unix_micros("original_fetched_at")) / F.lit(60_000_000.0)
-    return j.select(
-        "payload_id", "fetched_at", "original_payload_id", "original_fetched_at", "shared_records",
-        jaccard.alias("jaccard"), F.floor(delay).cast("bigint").alias("delay_minutes"),
-    ).filter(F.col("jaccard") >= min_jaccard)
+    columns = ["original_fetched_at", "original_payload_id", "shared_records", "jaccard", "delay_minutes"]
+    verified = j.withColumn("jaccard", jaccard).filter(F.col("jaccard") >= min_jaccard).withColumn(
+        "delay_minutes", F.floor(delay).cast("bigint"))
+    return verified.groupBy("payload_id", "fetched_at").agg(F.min(F.struct(*columns)).alias("_o")).select(
+        "payload_id", "fetched_at", "_o.original_payload_id", "_o.original_fetched_at", "_o.shared_records",
+        "_o.jaccard", "_o.delay_minutes")

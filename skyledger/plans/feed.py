@@ -10,6 +10,7 @@ from skyledger.operators import feed as ops
 from skyledger.operators.common import checked_broadcast
 from skyledger.plans.inputs import accepted, double_sql, feed_tables, hour_sql, int_sql, typed_feed, TYPED_FEED_SQL
 from skyledger.schemas import DOUBLE_FIELDS as _DOUBLES, INT_FIELDS as _INTS, TEXT_FIELDS as _TEXTS
+from skyledger.session import scratch_dir
 from skyledger.sources.sinks import overwrite_partitions
 from skyledger.sources.tables import row_count_bound
 
@@ -33,22 +34,21 @@ def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_feed_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Records of status-200 payloads that cannot be loaded, with the reason.
 
-    With ``out_dir`` the job writes one table partitioned by ``disposition``:
-    ``loaded`` holds the typed loadable records and ``quarantine`` the rows
-    set aside, so together they cover every record exactly once."""
+    The job writes one table to ``out_dir`` (a new scratch folder by default),
+    partitioned by ``disposition``: ``loaded`` holds the typed loadable records
+    and ``quarantine`` the rows set aside, so together they cover every record
+    exactly once."""
     payloads, records = feed_tables(spark, tables_dir)
     g = ops.payload_gate(payloads, records)
     q = ops.quarantine(records, g, row_count_bound(spark, tables_dir, "payloads"))
-    if out_dir:
-        loadable = typed_feed(spark, tables_dir).filter(
-            F.col("ides").isNotNull() & F.col("idmun").isNotNull() & F.col("hloc").isNotNull()
-        )
-        both = loadable.select("payload_id", "pos", F.lit(None).cast("string").alias("reason"),
-                               F.lit(None).cast("string").alias("raw"), F.lit("loaded").alias("disposition")).unionByName(
-            q.withColumn("disposition", F.lit("quarantine"))
-        )
-        overwrite_partitions(both, out_dir, ["disposition"])
-    return q
+    loadable = typed_feed(spark, tables_dir).filter(
+        F.col("ides").isNotNull() & F.col("idmun").isNotNull() & F.col("hloc").isNotNull()
+    )
+    both = loadable.withColumn("disposition", F.lit("loaded")).unionByName(
+        q.withColumn("disposition", F.lit("quarantine")), allowMissingColumns=True)
+    out_dir = out_dir or scratch_dir(spark, "quarantine")
+    overwrite_partitions(both, out_dir, ["disposition"])
+    return spark.read.schema(both.schema).parquet(out_dir).filter(F.col("disposition") == "quarantine").select(*q.columns)
 
 
 def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,8 +16,10 @@ from skyledger.operators.merge import enrich, first_write_wins
 from skyledger.operators.municipal import current_values
 from skyledger.operators import aggregates as agg
 from skyledger.plans.forecasts import ARRIVAL, DEFAULT_AS_OF, keyed
-from skyledger.plans.inputs import typed_feed, TYPED_FEED_SQL
-from skyledger.schemas import FORECAST_KEY, HISTORY_SCHEMA, PLACE_KEY
+from skyledger.operators.feed import constraint_violations, require_no_violations
+from skyledger.plans.inputs import accepted, typed_feed, TYPED_FEED_SQL
+from skyledger.schemas import FORECAST_KEY, HISTORY_SCHEMA, PLACE_KEY, TEXT_FIELDS
+from skyledger.session import scratch_dir
 from skyledger.sources.sinks import append_partitioned, overwrite_partitions, read_parquet_or_empty, write_new_table
 from skyledger.sources.tables import read_table, row_count_bound, table_path
 
@@ -68,22 +70,25 @@ def intended_additions(typed: DataFrame, stored: DataFrame, run_ts=None, value_c
 
 
 def history_load_intended(spark: SparkSession, tables_dir: str, history_dir: str | None = None,
-                          run_ts: dt.datetime | None = None) -> DataFrame:
+                          run_ts: dt.datetime | None = None, strict: bool = False) -> DataFrame:
     """Load accepted feed records into history keyed by place and hour.
 
-    With ``history_dir`` the new rows are appended there, partitioned by the
-    date of ``hloc``, and the rows this run appended are returned."""
-    if history_dir and run_ts is None:
-        run_ts = dt.datetime.now(dt.timezone.utc)
-    stamp = F.lit(run_ts) if run_ts is not None else None
+    The new rows are appended to ``history_dir`` (a new scratch folder by
+    default), partitioned by the date of ``hloc``, and returned as stored.  A
+    ``strict`` load stops before it writes anything when an accepted record
+    breaks a rule of the target table."""
+    history_dir = history_dir or scratch_dir(spark, "history")
+    stamp = F.lit(run_ts or dt.datetime.now(dt.timezone.utc))
+    if strict:
+        require_no_violations(constraint_violations(accepted(spark, tables_dir)), [*FORECAST_KEY, *TEXT_FIELDS])
     typed = typed_feed(spark, tables_dir)
     span = hour_range(read_table(spark, tables_dir, "forecast_records"))
     stored = stored_history(spark, tables_dir, history_dir, hours=span)
     adds = intended_additions(typed, stored, stamp)
-    if not history_dir:
-        return adds
     append_partitioned(adds.withColumn("hloc_date", F.to_date("hloc")), history_dir, ["hloc_date"])
     loaded = read_parquet_or_empty(spark, history_dir, APPENDED_SCHEMA)
+    if span is not None:
+        loaded = history_within(loaded, *span)
     wall = spark.range(1).select(audit_stamp(stamp).alias("s")).first()["s"]
     return loaded.filter(F.col("insertd_at") == F.lit(wall)).select(*LOADED_COLUMNS)
 
@@ -95,17 +100,13 @@ def forecast_rows(spark: SparkSession, tables_dir: str, history_dir: str | None
     hours in [lo, hi]; the key holds the hour, so this changes no result,
     and on stored history the filter reaches the scan."""
     cols = [*FORECAST_KEY, "temp", "probprec", "prec"]
-    hist = stored_history(spark, tables_dir, history_dir)
-    if window is not None:
-        hist = hist.filter(F.col("hloc").between(wall_literal(window[0]), wall_literal(window[1])))
-    rows = keyed(hist).select(*cols)
+    rows = keyed(stored_history(spark, tables_dir, history_dir, hours=window)).select(*cols)
     if history_dir:
         return rows
     typed = typed_feed(spark, tables_dir)
     given = read_table(spark, tables_dir, "forecast_history")
     if window is not None:
-        typed = typed.filter(F.col("hloc").between(wall_literal(window[0]), wall_literal(window[1])))
-        given = given.filter(F.col("hloc").between(wall_literal(window[0]), wall_literal(window[1])))
+        typed, given = history_within(typed, *window), history_within(given, *window)
     adds = intended_additions(typed, given, value_cols=["temp", "probprec", "prec"])
     return rows.unionByName(adds.select(*cols))
 
@@ -142,23 +143,50 @@ def recent_weather_by_municipality(spark: SparkSession, tables_dir: str, as_of:
     place over the two hours up to ``as_of``, with the place's current
     municipal value.  Places without a municipal row are dropped.
 
-    With ``out_dir`` new feed rows are first appended to ``out_dir/history``
-    and the result replaces the ``as_of`` run hour in ``out_dir/recent_weather``."""
+    The result replaces the ``as_of`` run hour in ``out_dir/recent_weather``
+    (``out_dir`` is a new scratch folder by default) and is returned as stored.
+    With an ``out_dir``, new feed rows are first appended to
+    ``out_dir/history``."""
     history_dir = f"{out_dir}/history" if out_dir else None
     if history_dir and write_history:
         history_load_intended(spark, tables_dir, history_dir, run_ts)
+    out = recent_weather_rows(spark, tables_dir, as_of, history_dir)
+    out_dir = out_dir or scratch_dir(spark, "recent_weather")
+    label = as_of.strftime("%Y-%m-%dT%H")
+    overwrite_partitions(out.withColumn("run_hour", F.lit(label)), f"{out_dir}/recent_weather", ["run_hour"])
+    stored = T.StructType([*out.schema.fields, T.StructField("run_hour", T.StringType())])
+    return spark.read.schema(stored).parquet(f"{out_dir}/recent_weather").filter(F.col("run_hour") == label).drop("run_hour")
+
+
+def recent_weather_rows(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                        history_dir: str | None = None) -> DataFrame:
+    """The rows of the flagship for one hour."""
     rows = forecast_rows(spark, tables_dir, history_dir, window=(as_of - TRAILING_SPAN, as_of))
     avg = agg.trailing_avg(rows, PLACE_KEY, "hloc", MEASURES, as_of, TRAILING_SPAN)
     winners, bound = _municipal_winners(spark, tables_dir)
-    out = enrich(avg, winners, PLACE_KEY, ["cve_ent", "cve_mun"], bound).select(
+    return enrich(avg, winners, PLACE_KEY, ["cve_ent", "cve_mun"], bound).select(
         F.col("ides").alias("cve_ent"), F.col("idmun").alias("cve_mun"),
         "avg_temp", "avg_probprec", "avg_prec", "n_rows", "value",
     )
-    if out_dir:
-        label = as_of.strftime("%Y-%m-%dT%H")
-        overwrite_partitions(out.withColumn("run_hour", F.lit(label)), f"{out_dir}/recent_weather", ["run_hour"])
-        return spark.read.parquet(f"{out_dir}/recent_weather").filter(F.col("run_hour") == label).drop("run_hour")
-    return out
+
+
+def write_recent_weather(spark: SparkSession, tables_dir: str, run_hours: list[dt.datetime], out_dir: str) -> None:
+    """The flagship for several run hours in one pass, from the history in
+    ``out_dir/history``; each replaces its partition of
+    ``out_dir/recent_weather``."""
+    rows = forecast_rows(spark, tables_dir, f"{out_dir}/history", window=(min(run_hours) - TRAILING_SPAN, max(run_hours)))
+    as_of = spark.createDataFrame([(h,) for h in run_hours], "as_of timestamp_ntz")
+    # The hours from a row's own on, up to the span later, whose trailing window holds it.
+    start = F.date_trunc("hour", "hloc").cast("timestamp_ntz")
+    steps = F.explode(F.array(*[start + F.expr(f"INTERVAL {i} HOUR") for i in range(int(TRAILING_SPAN.total_seconds()) // 3600 + 1)]))
+    held = rows.withColumn("as_of", steps).filter(F.col("hloc").between(F.col("as_of") - F.lit(TRAILING_SPAN), F.col("as_of")))
+    avg = agg.grouped_avg(held.join(F.broadcast(as_of), "as_of"), ["as_of", *PLACE_KEY], MEASURES, "n_rows")
+    winners, bound = _municipal_winners(spark, tables_dir)
+    out = enrich(avg, winners, PLACE_KEY, ["cve_ent", "cve_mun"], bound).select(
+        F.col("ides").alias("cve_ent"), F.col("idmun").alias("cve_mun"), "avg_temp", "avg_probprec", "avg_prec", "n_rows", "value",
+        F.date_format("as_of", "yyyy-MM-dd'T'HH").alias("run_hour"),
+    )
+    overwrite_partitions(out, f"{out_dir}/recent_weather", ["run_hour"])
 
 
 def rolling_two_hour_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,17 +196,23 @@ def rolling_two_hour_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_weather_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The flagship for every past hour at once: rolling averages per place
-    and hour joined to the place's current municipal value.  With
-    ``out_dir`` it is written partitioned by the date of the hour."""
+    and hour joined to the place's current municipal value.  It is written to
+    ``out_dir`` (a new scratch folder by default), partitioned by the date of
+    the hour, and returned as stored."""
+    out = backfill_rows(spark, tables_dir)
+    out_dir = out_dir or scratch_dir(spark, "recent_weather_backfill")
+    overwrite_partitions(out.withColumn("hloc_date", F.to_date("hloc")), out_dir, ["hloc_date"])
+    return spark.read.schema(out.schema).parquet(out_dir).select(*out.columns)
+
+
+def backfill_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of the flagship for every hour."""
     rolling = rolling_two_hour_avg(spark, tables_dir)
     winners, bound = _municipal_winners(spark, tables_dir)
-    out = enrich(rolling, winners, PLACE_KEY, ["cve_ent", "cve_mun"], bound).select(
+    return enrich(rolling, winners, PLACE_KEY, ["cve_ent", "cve_mun"], bound).select(
         F.col("ides").alias("cve_ent"), F.col("idmun").alias("cve_mun"), "hloc",
         "avg_temp", "avg_probprec", "avg_prec", "n_rows", "value",
     )
-    if out_dir:
-        overwrite_partitions(out.withColumn("hloc_date", F.to_date("hloc")), out_dir, ["hloc_date"])
-    return out
 
 
 # Column order of the compacted history.
@@ -200,13 +234,12 @@ def compact(history: DataFrame) -> DataFrame:
 
 
 def history_compaction(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compacted history; with ``out_dir`` written to that new location,
-    never over the table being read."""
+    """Compacted history, written to the new location ``out_dir`` (a scratch
+    folder by default), never over the table being read."""
     out = compact(read_table(spark, tables_dir, "forecast_history"))
-    if out_dir:
-        write_new_table(out, out_dir, [table_path(tables_dir, "forecast_history")])
-        return spark.read.parquet(out_dir)
-    return out
+    out_dir = out_dir or scratch_dir(spark, "history_compaction")
+    write_new_table(out, out_dir, [table_path(tables_dir, "forecast_history")])
+    return spark.read.schema(out.schema).parquet(out_dir)
 
 # Reference SQL (DuckDB) over the stored tables as views.  Forecast rows are
 # the keyed history plus the records the intended load would add.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import runlog as ops
+from skyledger.session import scratch_dir
 from skyledger.sources.sinks import write_new_table
 from skyledger.sources.tables import read_table, table_path
 
@@ -18,14 +19,13 @@ def run_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def task_status_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The status table after merging every run event.  With ``out_dir`` the
-    merged table is written there, never over the table being read."""
+    """The status table after merging every run event, written to ``out_dir``
+    (a new scratch folder by default), never over the table being read."""
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = ops.refresh_status(read_table(spark, tables_dir, "task_log"), _events(spark, tables_dir), n)
-    if out_dir:
-        write_new_table(out, out_dir, [table_path(tables_dir, "task_log")])
-        return spark.read.parquet(out_dir)
-    return out
+    out_dir = out_dir or scratch_dir(spark, "task_status")
+    write_new_table(out, out_dir, [table_path(tables_dir, "task_log")])
+    return spark.read.schema(out.schema).parquet(out_dir)
 
 
 def task_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,9 +27,15 @@ def sql_over_tables(spark: SparkSession, tables_dir: str, statement: str = DEFAU
                     args: dict | None = None) -> DataFrame:
     """Run ``statement`` with named parameters bound by Spark (never pasted
     into the text) over temp views of the stored tables.  Values are bound
-    as data, so quotes or apostrophes in them cannot change the statement."""
+    as data, so quotes or apostrophes in them cannot change the statement.
+    The views are gone once the statement is analysed, so they never hide
+    catalog tables of the same names from later statements."""
     for name in SQL_TABLES:
         read_table(spark, tables_dir, name).createOrReplaceTempView(name)
     if args is None and statement is DEFAULT_STATEMENT:
         args = DEFAULT_ARGS
-    return spark.sql(statement, args=args or {})
+    try:
+        return spark.sql(statement, args=args or {})
+    finally:
+        for name in SQL_TABLES:
+            spark.catalog.dropTempView(name)

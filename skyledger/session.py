@@ -4,6 +4,7 @@ folder where jobs keep checkpoints and their own intermediate tables."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -35,11 +36,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster the setting names storage every executor can reach and the
     jobs use it as it is.  Only when it is unset (a local session or a test)
-    is a fresh local folder taken and recorded in the session.
+    is a fresh local folder taken and recorded in the session; on a cluster,
+    where executors couldn't see it, that is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_CONF)
     if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="skyledger-ckpt-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

@@ -56,6 +56,3 @@ def write_new_table(df: DataFrame, path: str, source_paths: list[str], partition
         w = w.partitionBy(*partition_cols)
     w.parquet(path)
 
-
-def with_run_hour(df: DataFrame, label: str) -> DataFrame:
-    return df.withColumn("run_hour", F.lit(label))

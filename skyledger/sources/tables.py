@@ -30,16 +30,3 @@ def row_count_bound(spark: SparkSession, tables_dir: str, name: str) -> int:
     table (for example the verdicts per payload) before that is broadcast."""
     return spark.read.parquet(table_path(tables_dir, name)).count()
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A Parquet file splits only at row-group boundaries, so a small table in a
-    few large row groups scans in a few tasks while the parsing that follows
-    is CPU-bound.  Only then are its rows dealt round-robin to every core; a
-    large table already has more splits than cores and is left as it is, so
-    this never adds a shuffle at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

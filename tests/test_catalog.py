@@ -28,6 +28,23 @@ def test_tables_created_once_and_filled_by_columns(spark):
         spark.sql(f"DROP TABLE {t}")
 
 
+def test_inserts_spare_the_source_tables(spark, sf001):
+    from skyledger.plans.sql import sql_over_tables
+    from skyledger.sources.tables import read_table
+
+    before = read_table(spark, sf001, "task_log").count()
+    sql_over_tables(spark, sf001).collect()
+    ensure_tables(spark, tempfile.mkdtemp(prefix="skyledger-wh-"), ["task_log"])
+    read_table(spark, sf001, "task_log").createOrReplaceTempView("task_log")
+    try:
+        rows = spark.createDataFrame([(1, "job")], "id bigint, dag string")
+        insert_by_columns(spark, rows, "task_log", ["id", "dag"])
+    finally:
+        spark.catalog.dropTempView("task_log")
+    assert spark.table("task_log").count() == 1 and read_table(spark, sf001, "task_log").count() == before
+    spark.sql("DROP TABLE task_log")
+
+
 def test_scratch_folders_live_under_the_checkpoint_folder(spark):
     from skyledger.session import checkpoint_root, scratch_dir
 

@@ -18,8 +18,8 @@ def test_numbers_quoted_padded_and_decimal(spark):
 
 
 def test_integers_round_half_away_from_zero(spark):
-    assert one(spark, parse_int, ["09", "9.0", "2.5", "-2.5", "2.49", " 7 ", "x", "", "99999999999"]) == [
-        9, 9, 3, -3, 2, 7, None, None, None,
+    assert one(spark, parse_int, ["09", "9.0", "2.5", "-2.5", "2.49", " 7 ", "x", "", "99999999999", "0.4999999999999", "-1.50000000000001"]) == [
+        9, 9, 3, -3, 2, 7, None, None, None, 0, -2,
     ]
 
 
@@ -27,9 +27,10 @@ def test_local_hour_layouts(spark):
     got = one(spark, parse_local_hour, [
         "20230905T14", "2023-09-05 14:00:00", "2023-09-05T14:00:00", "2023-09-05", "x", "--", None,
         "20231305T14", "2023-02-30", " 20230905T14", "20230905T24", "2023-9-05",
+        "2023-09-05 14:00:60", "20230905T14\n",
     ])
     h14 = dt.datetime(2023, 9, 5, 14)
-    assert got == [h14, h14, h14, dt.datetime(2023, 9, 5), None, None, None, None, None, None, None, None]
+    assert got == [h14, h14, h14, dt.datetime(2023, 9, 5), *[None] * 10]
 
 
 def test_local_hour_ignores_session_zone(spark):

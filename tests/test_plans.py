@@ -4,6 +4,7 @@ no single-partition exchange of fact rows, in any job."""
 import pytest
 
 from skyledger.plans import as_written, feed, forecasts, history, municipal, runlog
+from skyledger.plans.inputs import typed_feed
 
 JOBS = [
     feed.payload_gate, feed.parse_feed_records, feed.check_constraints, feed.quarantine_feed_records,
@@ -21,9 +22,25 @@ JOBS = [
     runlog.daily_job_health, runlog.task_log_duplicate_pairs,
 ]
 
-# Jobs that number rows: their one single-partition step is a prefix sum over
-# one row per hash bucket, never over fact rows.
-BUCKET_PREFIX_SUM = {"assign_row_ids", "task_status_refresh"}
+def additions(spark, tables_dir):
+    return history.intended_additions(typed_feed(spark, tables_dir), history.stored_history(spark, tables_dir))
+
+
+def snapshots(spark, tables_dir):
+    return as_written.snapshot(typed_feed(spark, tables_dir))
+
+
+def additions_as_written(spark, tables_dir):
+    stored = history.stored_history(spark, tables_dir).select("nmun", "hloc")
+    return as_written.load_snapshot(spark, snapshots(spark, tables_dir), stored)
+
+
+def compacted(spark, tables_dir):
+    return history.compact(history.stored_history(spark, tables_dir))
+
+
+# What jobs compute before they store it and return the stored rows.
+JOBS += [history.recent_weather_rows, history.backfill_rows, additions, snapshots, additions_as_written, compacted]
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas"]
@@ -56,6 +73,7 @@ def test_plan_has_no_slow_path(spark, sf001, job):
 
 @pytest.mark.parametrize("job", [as_written.assign_row_ids, runlog.task_status_refresh], ids=lambda j: j.__name__)
 def test_numbering_is_single_partition_only_over_buckets(spark, sf001, job):
+    """The one such step is a prefix sum over one row per hash bucket."""
     plan = plan_of(job(spark, sf001))
     for word in FORBIDDEN:
         assert word not in plan, word
@@ -63,6 +81,15 @@ def test_numbering_is_single_partition_only_over_buckets(spark, sf001, job):
 
 
 def test_flagship_filters_reach_the_history_scan(spark, sf001):
-    plan = plan_of(history.recent_weather_by_municipality(spark, sf001))
+    plan = plan_of(history.recent_weather_rows(spark, sf001))
     scans = [line for line in plan.split("\n") if "forecast_history.parquet" in line]
     assert scans and all("GreaterThanOrEqual(hloc" in line for line in scans)
+
+
+def test_stored_history_is_read_by_date(spark, sf001, tmp_path):
+    """Scans of appended history name the dates they need."""
+    out = str(tmp_path / "out")
+    history.history_load_intended(spark, sf001, f"{out}/history")
+    plan = plan_of(history.recent_weather_rows(spark, sf001, history_dir=f"{out}/history"))
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "hloc_date" in line]
+    assert scans and all("PartitionFilters: [isnotnull(hloc_date" in line for line in scans)

@@ -46,3 +46,31 @@ def test_resends_match_brute_force(spark, sf001):
 def test_no_resends_among_distinct_payloads(spark, sf001):
     got = feed.payload_resends(spark, sf001)
     assert got.groupBy("payload_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_copies_are_found_behind_a_partly_similar_payload(spark):
+    """Made-up payloads: 1 shares most records with 2, and 3 copies 2."""
+    import datetime as dt
+
+    from skyledger.operators.feed import resends
+    from skyledger.schemas import RECORDS_SCHEMA
+
+    def record(payload, n):
+        return {f.name: None for f in RECORDS_SCHEMA.fields} | {"payload_id": payload, "pos": n, "nmun": f"place {n}"}
+
+    rows = [record(10 * g + 1, 1000 * g + n) for g in range(20) for n in range(20, 130)]
+    rows += [record(10 * g + k, 1000 * g + n) for g in range(20) for k in (2, 3) for n in range(115)]
+    at = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    payloads = spark.createDataFrame([(10 * g + k, at + dt.timedelta(hours=k)) for g in range(20) for k in (1, 2, 3)],
+                                     "payload_id long, fetched_at timestamp")
+    got = resends(spark.createDataFrame(rows, RECORDS_SCHEMA), payloads).collect()
+    assert {(r["payload_id"], r["original_payload_id"], r["jaccard"]) for r in got} == {(10 * g + 3, 10 * g + 2, 1.0) for g in range(20)}
+
+
+def test_record_hash_tells_nulls_apart(spark):
+    from skyledger.operators.feed import record_hashes
+    from skyledger.schemas import RECORDS_SCHEMA
+
+    empty = {f.name: None for f in RECORDS_SCHEMA.fields} | {"payload_id": 1, "pos": 1}
+    rows = [empty | {"dh": "0"}, empty | {"hr": "0"}, empty]
+    assert record_hashes(spark.createDataFrame(rows, RECORDS_SCHEMA)).select("h").distinct().count() == 3
