@@ -35,7 +35,7 @@ OTHER = frozenset("""ad ads advert advertisement aside banner breadcrumb breadcr
 #: The labeller is fitted on at most this many pages.
 SAMPLE_PAGES = 200
 PATH_WIDTH, WORD_WIDTH, STATES = 48, 16, 16
-WIDTH = PATH_WIDTH + WORD_WIDTH + 3
+WIDTH = PATH_WIDTH + 2 + WORD_WIDTH + 3
 EPOCHS = 40
 BATCH_PAGES = 256
 
@@ -47,7 +47,8 @@ def _name_vector(name: str) -> np.ndarray:
 
 @lru_cache(maxsize=1 << 14)
 def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    return np.sum([_name_vector(n) for n in {*path}] or [np.zeros(PATH_WIDTH)], axis=0)
+    names = np.sum([_name_vector(n) for n in {*path}] or [np.zeros(PATH_WIDTH)], axis=0)
+    return np.append(names, [3.0 * bool(ARTICLE & {*path}), 3.0 * bool(OTHER & {*path})])
 
 
 def _word_vectors(texts: list[str]) -> np.ndarray:
@@ -175,7 +176,8 @@ def _varied(page: list[Block], labels: np.ndarray, rng: np.random.Generator) ->
         around = article[:-1] if rng.random() < 0.5 else article[:2]
         for _ in range(rng.integers(1, 4)):
             text = page[rng.integers(len(page))]
-            page.insert(at, Block((*around, "div", kind, "p"), text.text, text.linked))
+            path = (*around, *(("div", kind, "p") if rng.random() < 0.5 else (kind,)))
+            page.insert(at, Block(path, text.text, text.linked))
             labels.insert(at, False)
     if rng.random() < 0.3:
         page = [b._replace(path=tuple("div" if n in ARTICLE else n for n in b.path)) for b in page]

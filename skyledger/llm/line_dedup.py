@@ -54,8 +54,12 @@ class LineRuns:
         self.levels[level].append(name)
 
     def _merged(self, names: list[str]) -> DataFrame:
-        runs = reduce(DataFrame.unionByName, [self.spark.table(n) for n in names])
-        return runs.groupBy(*KEY).agg(F.sum("docs").alias("docs"), F.max("last").alias("last"))
+        """One run of several.  Each holds a line once, so they merge by joins."""
+        def merge(left: DataFrame, right: DataFrame) -> DataFrame:
+            right = right.select(*KEY, F.col("docs").alias("more"), F.col("last").alias("later"))
+            return left.join(right, KEY, "full").select(
+                *KEY, (F.coalesce("docs", F.lit(0)) + F.coalesce("more", F.lit(0))).alias("docs"), F.greatest("last", "later").alias("last"))
+        return reduce(merge, [self.spark.table(n) for n in names])
 
     def add(self, lines: DataFrame) -> None:
         """Add the lines of documents that no earlier batch held: columns a, b
