@@ -70,3 +70,8 @@ def instant_seconds(instant: Column) -> Column:
 def day_of_month(c: Column) -> Column:
     """Day of the month of a time or date text (``dia_local::date`` then DAY)."""
     return F.dayofmonth(c.cast("date"))
+
+
+def whole_hour(wall: Column) -> Column:
+    """A wall-clock value cut to its hour, whatever the session's zone."""
+    return wall - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(wall), F.second(wall).cast("decimal(18,6)"))

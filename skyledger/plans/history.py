@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.functions.clock import audit_stamp, wall_literal
+from skyledger.functions.clock import audit_stamp, wall_literal, whole_hour
 from skyledger.functions.parsing import parse_local_hour
 from skyledger.operators.latest import first_row_per_key
 from skyledger.operators.merge import enrich, first_write_wins
@@ -177,7 +177,7 @@ def write_recent_weather(spark: SparkSession, tables_dir: str, run_hours: list[d
     rows = forecast_rows(spark, tables_dir, f"{out_dir}/history", window=(min(run_hours) - TRAILING_SPAN, max(run_hours)))
     as_of = spark.createDataFrame([(h,) for h in run_hours], "as_of timestamp_ntz")
     # The hours from a row's own on, up to the span later, whose trailing window holds it.
-    start = F.date_trunc("hour", "hloc").cast("timestamp_ntz")
+    start = whole_hour(F.col("hloc"))
     steps = F.explode(F.array(*[start + F.expr(f"INTERVAL {i} HOUR") for i in range(int(TRAILING_SPAN.total_seconds()) // 3600 + 1)]))
     held = rows.withColumn("as_of", steps).filter(F.col("hloc").between(F.col("as_of") - F.lit(TRAILING_SPAN), F.col("as_of")))
     avg = agg.grouped_avg(held.join(F.broadcast(as_of), "as_of"), ["as_of", *PLACE_KEY], MEASURES, "n_rows")

@@ -4,7 +4,7 @@ tables (NULLs, repeated rows and repeated keys)."""
 
 import pytest
 
-from skyledger.plans import as_written, feed, forecasts, history, municipal, runlog
+from skyledger.plans import as_written, feed, forecasts, history, municipal, runlog, timelines
 from tests.compare import assert_same
 
 CASES = {
@@ -40,6 +40,9 @@ CASES = {
     "task_log_key_counts": (runlog.task_log_key_counts, runlog.TASK_LOG_KEY_COUNTS_SQL),
     "daily_job_health": (runlog.daily_job_health, runlog.DAILY_JOB_HEALTH_SQL),
     "task_log_duplicate_pairs": (runlog.task_log_duplicate_pairs, runlog.TASK_LOG_DUPLICATE_PAIRS_SQL),
+    "forecast_versions": (timelines.forecast_versions, timelines.FORECAST_VERSIONS_SQL),
+    "missing_forecast_hours": (timelines.missing_forecast_hours, timelines.MISSING_HOURS_SQL),
+    "rain_spells": (timelines.rain_spells, timelines.RAIN_SPELLS_SQL),
 }
 
 # Columns whose value is not fixed (a load's own clock) are left out.
