@@ -84,11 +84,14 @@ def _place() -> Column:
 
 
 def coverage_by_hour(typed: DataFrame) -> DataFrame:
-    """Per local hour: distinct municipalities and payloads, and records."""
-    return typed.filter(F.col("hloc").isNotNull()).groupBy("hloc").agg(
+    """Per local hour: distinct municipalities and payloads, and records.
+    Records are first reduced to one row per hour, place and payload, as two
+    distinct counts multiply the rows they read."""
+    reduced = typed.filter(F.col("hloc").isNotNull()).groupBy("hloc", "ides", "idmun", "payload_id").agg(F.count("*").alias("_n"))
+    return reduced.groupBy("hloc").agg(
         F.count_distinct(_place()).alias("n_municipalities"),
         F.count_distinct("payload_id").alias("n_payloads"),
-        F.count(F.lit(1)).alias("n_records"),
+        F.sum("_n").alias("n_records"),
     )
 
 
@@ -152,17 +155,18 @@ def lead_drift(typed: DataFrame) -> DataFrame:
     hour were from its newest one: records, places-hours, mean and largest
     absolute temperature change.
 
-    The newest temperature per key is a partial aggregate; records join it on
-    the whole key (state, municipality, hour), so a busy place is spread over
-    its hours."""
+    The newest temperature per key is a partial aggregate; counts of equal
+    forecasts join it on the whole key (state, municipality, hour), so a busy
+    place is spread over its hours."""
     t = typed.filter(F.col("temp").isNotNull() & F.col("nhor").isNotNull())
     final = t.groupBy("ides", "idmun", "hloc").agg(
         F.max_by("temp", F.struct("fetched_at", "payload_id", "pos")).alias("_final")
     )
     change = F.abs(F.col("temp") - F.col("_final"))
-    return t.join(final, ["ides", "idmun", "hloc"]).groupBy("nhor").agg(
-        F.count(F.lit(1)).alias("n_records"),
+    counts = t.groupBy("ides", "idmun", "hloc", "nhor", "temp").agg(F.count("*").alias("_n"))
+    return counts.join(final, ["ides", "idmun", "hloc"]).groupBy("nhor").agg(
+        F.sum("_n").alias("n_records"),
         F.count_distinct("ides", "idmun", "hloc").alias("n_forecasts"),
-        F.avg(change).alias("mean_abs_change"),
+        (F.sum(change * F.col("_n")) / F.sum("_n")).alias("mean_abs_change"),
         F.max(change).alias("max_abs_change"),
     )

@@ -163,9 +163,12 @@ def quality_report(accepted: DataFrame) -> DataFrame:
     """Per accepted payload: records, missing temperatures, unreadable hours,
     municipalities, forecast-hour range and repeated records.
 
-    Records are first grouped on all their raw fields, so repeats collapse
-    before typing and the second level counts distinct records directly."""
-    raw = accepted.groupBy("payload_id", "fetched_at", *FEED_FIELDS).agg(F.count(F.lit(1)).alias("_c"))
+    Records are first grouped on a 128-bit hash of all their raw fields, so
+    repeats collapse before typing, the second level counts distinct records
+    directly, and only the fields it needs are shuffled."""
+    marked = _marked(FEED_FIELDS)
+    wide = [F.xxhash64(*marked).alias("_a"), F.xxhash64(F.lit(1), *marked).alias("_b")]
+    raw = accepted.groupBy("payload_id", "fetched_at", "temp", "hloc", "ides", "idmun", *wide).agg(F.count(F.lit(1)).alias("_c"))
     typed = raw.select(
         "payload_id", "fetched_at", "_c",
         parse_double(F.col("temp")).alias("temp"),
@@ -201,11 +204,15 @@ def payload_lateness(typed: DataFrame) -> DataFrame:
     return first.select("payload_id", "fetched_at", "first_hour_utc", minutes.cast("bigint").alias("lateness_minutes"))
 
 
+def _marked(fields: list[str]) -> list[Column]:
+    """Fields for a hash, which would skip NULLs: marked, ``('0', NULL)`` is not
+    ``(NULL, '0')``."""
+    return [F.coalesce(F.concat(F.lit("="), f), F.lit("")) for f in fields]
+
+
 def record_hashes(records: DataFrame) -> DataFrame:
-    """Each record of each payload as a 64-bit hash of its raw text.  A hash
-    skips NULLs, so fields are marked: ``('0', NULL)`` is not ``(NULL, '0')``."""
-    fields = [F.coalesce(F.concat(F.lit("="), f), F.lit("")) for f in [*FEED_FIELDS, "corrupt_record"]]
-    return records.select("payload_id", F.xxhash64(*fields).alias("h"))
+    """Each record of each payload as a 64-bit hash of its raw text."""
+    return records.select("payload_id", F.xxhash64(*_marked([*FEED_FIELDS, "corrupt_record"])).alias("h"))
 
 
 def minhash_signatures(hashes: DataFrame, n_hashes: int) -> DataFrame:
