@@ -5,7 +5,6 @@ from collections import Counter
 import math
 import os
 import random
-import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
