@@ -2,20 +2,22 @@
 automaton.
 
 A state of the automaton is an n-gram that a text has just gone through.  It
-has an arc for every word that often follows, weighted with the word's
+has an arc for every word that has followed, weighted with the word's
 probability there, and a failure arc to the n-gram's longest suffix, weighted
 with what is left for all other words.  A text is read once from left to right:
 each word follows failure arcs until a state has an arc for it.
 
-What becomes a state is decided by an n-gram's share of all tokens, so the
-automaton has a size bound whatever the corpus: no more than 2**20 n-grams of a
-length have a share of 2**-20.  Counts of rarer words stay distributed, and
-texts get them by a join.
+Every n-gram of the training texts counts, however rare, so the automaton is as
+large as the corpus and never in one place.  Texts are read in chunks.  Each
+chunk asks for the counts of its own n-grams, and gets the arcs and failure
+weights that it goes through.  An n-gram's counts meet by the range of its
+hash; a chunk sends it once, however often it occurs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +26,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.tables import written
-from skyledger.llm.text import word_hashes
+from skyledger.llm.text import BASE, mix, word_hashes
 from skyledger.sources.tables import read_table
 
 ORDER = 3
-#: Words and n-grams with this share of all tokens are in the automaton.
-STATE_SHARE = 2.0 ** -20
-#: Only words with this share of all tokens are part of longer n-grams.
-CONTEXT_SHARE = 2.0 ** -13
+#: A chunk ends with the text that reaches this many tokens.
+CHUNK_TOKENS = 1 << 20
+#: Hashes are dealt out in ranges, one for this many tokens.
+RANGE_TOKENS = 1 << 20
+LEAST_RANGES = 32
 #: The token after the last word of every text.
 END = np.zeros(1, np.uint64)
-ROOT = 0
+
+ASKED = "chunk long, size int, part int, grams binary, n binary"
+ANSWERED = "chunk long, size int, part int, n binary, distinct long, once long, twice long"
 
 
 def tokens_of(text: str | None) -> np.ndarray:
@@ -42,134 +47,146 @@ def tokens_of(text: str | None) -> np.ndarray:
     return np.concatenate([word_hashes(text), END])
 
 
-def _tallied(values: Iterator[np.ndarray]) -> pa.RecordBatch:
-    found, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *values]), return_counts=True)
-    return pa.record_batch({"gram": found.view(np.int64), "n": n})
-
-
-def _totals(texts: DataFrame, grams_of: Callable[[str | None], np.ndarray]) -> DataFrame:
-    """How often each n-gram occurs in all texts."""
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _tallied(grams_of(t.as_py()) for t in batch.column(0))
-    return texts.mapInArrow(tally, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-class Automaton:
-    """The states, arcs and failure arcs of the frequent n-grams."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, tokens: int, distinct: int, discount: float):
-        order = np.argsort(words)
-        self.words, self.counts = words[order], counts[order]
-        self.tokens, self.distinct, self.discount = tokens, distinct, discount
-        self.logs = np.log10(np.maximum(self.counts - discount, 1e-9) / max(tokens, 1))
-        # Context words are numbered from 0; the state after word i is i + 1.
-        context = (self.counts >= tokens * CONTEXT_SHARE) & (self.words != END[0])
-        self.context = np.where(context, np.cumsum(context) - 1, -1)
-        self.n_context = int(context.sum())
-        self.state_counts = [tokens, *self.counts[context].tolist()]
-        self.single = (10.0 ** self.logs[context]).tolist()
-        self.fail = [ROOT] * (self.n_context + 1)
-        self.weight = [0.0] * (self.n_context + 1)
-        self.arcs: dict[int, tuple[int, float]] = {}
-        self.newest = 1  # the first state of the longest n-grams so far
-
-    def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where tokens are among the frequent words, and whether they are."""
-        if not len(self.words):
-            return np.zeros(len(tokens), np.int64), np.zeros(len(tokens), bool)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return at, self.words[at] == tokens
-
-    def context_words(self, tokens: np.ndarray) -> list[int]:
-        at, known = self.find(tokens)
-        return np.where(known, self.context[at], -1).tolist() if len(self.words) else [-1] * len(tokens)
-
-    def extensions(self, text: str | None) -> np.ndarray:
-        """Every longest n-gram so far that a context word follows, as the
-        number of the arc it would have."""
-        found, state = [], ROOT
-        for word in self.context_words(tokens_of(text)):
-            if word < 0:
-                state = ROOT
-                continue
-            if state >= self.newest:
-                found.append(state * self.n_context + word)
-            state = self.step(state, word)[0]
-        return np.array(found, np.uint64)
-
-    def step(self, state: int, word: int) -> tuple[int, float]:
-        """Read one context word: the next state and the log-probability, which
-        lacks the word's own where no arc but the root's was found."""
-        arcs, total = self.arcs, 0.0
-        while state:
-            arc = arcs.get(state * self.n_context + word)
-            if arc:
-                return arc[0], total + arc[1]
-            total += self.weight[state]
-            state = self.fail[state]
-        return word + 1, total + self.single_logs[word]
-
-    @property
-    def single_logs(self) -> list[float]:
-        if not hasattr(self, "_single_logs"):
-            self._single_logs = np.log10(self.single).tolist() if self.single else []
-        return self._single_logs
-
-    def extend(self, arcs: list[tuple[int, int]]) -> None:
-        """Add n-grams one word longer than the longest: (arc number, count)."""
-        self.newest, added = len(self.fail), {}
-        for number, n in sorted(arcs):
-            state, word = divmod(number, self.n_context)
-            lower = self.step(self.fail[state], word)
-            added.setdefault(state, []).append((number, n, lower))
-        for state, own in added.items():
-            total = self.state_counts[state]
-            seen = sum(n - self.discount for _, n, _ in own) / total
-            below = sum(10 ** lower[1] for _, _, lower in own)
-            self.weight[state] = float(np.log10(max(1 - seen, 1e-9) / max(1 - below, 1e-9)))
-            for number, n, lower in own:
-                self.arcs[number] = (len(self.fail), float(np.log10((n - self.discount) / total)))
-                self.fail.append(lower[0])
-                self.weight.append(0.0)
-                self.state_counts.append(n)
-
-    def score(self, text: str | None) -> tuple[int, int, float, float, np.ndarray]:
-        """Number of tokens; of the frequent ones among them the number, the sum
-        of log10(count + 1) and the log-probability; and the other tokens."""
-        tokens = tokens_of(text)
-        at, known = self.find(tokens)
-        own = at[known]
-        context = self.context_words(tokens)
-        total, state = 0.0, ROOT
-        for word in context:
-            if word >= 0:
-                state, log = self.step(state, word)
-                total += log
-            else:
-                while state:
-                    total += self.weight[state]
-                    state = self.fail[state]
-        total += float(self.logs[own[self.context[own] < 0]].sum()) if len(own) else 0.0
-        base = float(np.log10(self.counts[own] + 1.0).sum()) if len(own) else 0.0
-        return len(tokens), len(own), base, total, tokens[~known]
-
-
-def build(words: DataFrame, texts: DataFrame, order: int = ORDER) -> Automaton:
-    """The automaton of ``texts``, whose words are counted in ``words``."""
-    total = words.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct"),
-        F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
-    # Of n occurrences, this much goes to words not seen after the same n-gram.
-    discount = min(max(total.once / max(total.once + 2 * total.twice, 1), 0.1), 0.9)
-    frequent = words.where(F.col("n") >= total.tokens * STATE_SHARE).toPandas()
-    automaton = Automaton(
-        frequent.gram.to_numpy(np.int64).view(np.uint64), frequent.n.to_numpy(np.int64), total.tokens, total.distinct, discount)
-    for _ in range(2, order + 1):
-        shared = texts.sparkSession.sparkContext.broadcast(automaton)
-        grams = _totals(texts, lambda text, shared=shared: shared.value.extensions(text))
-        automaton.extend([(r.gram, r.n) for r in grams.where(F.col("n") >= max(2, total.tokens * STATE_SHARE)).collect()])
-    return automaton
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers in few bytes: their first bytes, then their second ones,
+    and so on, compressed."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").ravel()
+
+
+def _chunks(kind: pa.DataType, texts: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Texts (id, held out, text) as rows of many texts each."""
+    def row() -> pa.RecordBatch:
+        words, tokens, n = np.unique(np.concatenate([t for *_, t in held]), return_inverse=True, return_counts=True)
+        order = np.argsort(-n, kind="stable")  # frequent words get small numbers
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        return pa.record_batch({
+            "chunk": pa.array([(TaskContext.get().partitionId() << 32) + made], pa.int64()), "tokens": pa.array([len(tokens)], pa.int64()),
+            "training": pa.array([sum(len(t) for _, h, t in held if not h)], pa.int64()),
+            "ids": pa.array([[i for i, *_ in held]], pa.list_(kind)), "held_out": pa.array([[h for _, h, _ in held]], pa.list_(pa.bool_())),
+            "lengths": pa.array([packed(np.array([len(t) for *_, t in held]))], pa.binary()),
+            "words": pa.array([packed(words[order])], pa.binary()), "numbers": pa.array([packed(rank[tokens])], pa.binary()),
+        })
+
+    held, size, made = [], 0, 0
+    for name, held_out, text in texts:
+        held.append((name, held_out, tokens_of(text)))
+        size += len(held[-1][2])
+        if size >= CHUNK_TOKENS:
+            yield row()
+            held, size, made = [], 0, made + 1
+    if held:
+        yield row()
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+class Grams:
+    """The distinct n-grams of one size in a chunk: ``hashes`` in ascending
+    order; of each token at which one ends (``ends``) its place among them
+    (``at``); and ``before``, the place of each one's first words among the
+    n-grams one word shorter."""
+
+    def __init__(self, tokens: np.ndarray, place: np.ndarray, shorter: Grams | None):
+        if shorter is None:
+            self.ends, hashes = np.arange(len(tokens)), tokens
+        else:
+            self.ends = np.flatnonzero(place >= shorter.size)
+            # The shorter n-gram that ends one token before.
+            self.prefix = shorter.at[np.searchsorted(shorter.ends, self.ends - 1)]
+            hashes = mix(shorter.hashes[self.prefix] * np.uint64(BASE) + tokens[self.ends])
+        self.size = 1 if shorter is None else shorter.size + 1
+        self.hashes, self.at = np.unique(hashes, return_inverse=True)
+        if shorter is not None:
+            self.before = np.empty(len(self.hashes), np.int64)
+            self.before[self.at] = self.prefix
+
+
+def grams_of(row: dict, order: int) -> tuple[np.ndarray, list[Grams]]:
+    """The lengths of a chunk's texts and its n-grams of each size."""
+    lengths = unpacked(row["lengths"]).astype(np.int64)
+    tokens = unpacked(row["words"])[unpacked(row["numbers"])]
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    found: list[Grams] = []
+    for _ in range(order):
+        found.append(Grams(tokens, place, found[-1] if found else None))
+    return lengths, found
+
+
+def _asked(chunk: int, size: int, hashes: np.ndarray, n: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """Ascending hashes and what the chunk adds to each, by range."""
+    bounds = np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges)
+    edges = [0, *np.searchsorted(hashes, bounds).tolist(), len(hashes)]
+    rows = [(part, a, b) for part, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+    return pa.record_batch({
+        "chunk": pa.array([chunk] * len(rows), pa.int64()), "size": pa.array([size] * len(rows), pa.int32()),
+        "part": pa.array([part for part, *_ in rows], pa.int32()),
+        "grams": pa.array([packed(np.diff(hashes[a:b], prepend=np.uint64(0))) for _, a, b in rows], pa.binary()),
+        "n": pa.array([packed(n[a:b]) for _, a, b in rows], pa.binary()),
+    })
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """The totals of one range, for each chunk in the order it asked.  They are
+    doubled, and one more for the one chunk that has to speak for an n-gram."""
+    hashes = [np.cumsum(unpacked(g.as_py()), dtype=np.uint64) for g in asked["grams"]]
+    n = np.concatenate([unpacked(x.as_py()) for x in asked["n"]])
+    _, first, at = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    totals = np.bincount(at, n).astype(np.int64)[at]
+    speaks = np.zeros(len(n), np.int64)
+    speaks[first] = totals[first] > 0
+    cuts = np.cumsum([len(h) for h in hashes])[:-1]
+    split = list(zip(np.split(totals, cuts), np.split(speaks, cuts)))
+    return pa.table({
+        "chunk": asked["chunk"], "size": asked["size"], "part": asked["part"],
+        "n": pa.array([packed(2 * t + s) for t, s in split], pa.binary()),
+        "distinct": pa.array([int(s.sum()) for _, s in split], pa.int64()),
+        "once": pa.array([int(s[t == 1].sum()) for t, s in split], pa.int64()),
+        "twice": pa.array([int(s[t == 2].sum()) for t, s in split], pa.int64()),
+    })
+
+
+def _with_answers(chunks: DataFrame, **answers: DataFrame) -> DataFrame:
+    """Chunks with what they were answered, in a column for each question."""
+    for name, rows in answers.items():
+        own = rows.groupBy("chunk").agg(F.collect_list(F.struct("size", "part", "n")).alias(name))
+        chunks = chunks.join(own, "chunk", "left")
+    return chunks
+
+
+def _read(answers: list[dict] | None, size: int) -> np.ndarray:
+    """The answers for n-grams of one size, in the order of their hashes."""
+    own = sorted((a["part"], a["n"]) for a in answers or [] if a["size"] == size)
+    return np.concatenate([np.zeros(0, np.uint64), *(unpacked(n) for _, n in own)]).astype(np.int64)
+
+
+def log_probabilities(grams: list[Grams], counts: list[np.ndarray], followers: list[np.ndarray], tokens: int, distinct: int, discounts: list[float]) -> np.ndarray:
+    """log10 of each token's probability after the tokens before it.
+
+    ``counts`` has how often the training texts hold each n-gram, ``followers``
+    how many different words they have after it.  Of an n-gram's occurrences
+    each such word gives a discount to the failure arc; an arc's own weight has
+    the word's share of that added, so all weights of a state add up to one.
+    """
+    n = counts[0][grams[0].at]
+    chance = np.where(n > 0, n - discounts[0], discounts[0] * distinct) / tokens
+    for g, own, state, after, discount in zip(grams[1:], counts[1:], counts, followers, discounts[1:]):
+        there = state[g.prefix] > 0
+        ends, prefix = g.ends[there], g.prefix[there]
+        arc = np.maximum(own[g.at[there]] - discount, 0)
+        chance[ends] = (arc + discount * after[prefix] * chance[ends]) / state[prefix]
+    return np.log10(chance)
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER) -> DataFrame:
@@ -184,46 +201,70 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     All words that the model hasn't seen count as one, as is usual.  Without
     training rows every word is such a word, of probability 1.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), held_out.alias("held_out"), F.col(text_col).alias("text"))
-    training = rows.where(~F.col("held_out")).select("text")
-    words = written(_totals(training, tokens_of), "word_counts")
-    model = build(words, training, order)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    field = docs.schema[id_col].dataType.simpleString()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches, None)
+        if first is not None:
+            rows = ((i.as_py(), h.as_py(), t.as_py()) for b in chain([first], batches) for i, h, t in zip(*b.columns))
+            yield from _chunks(first.schema.field(0).type, rows)
+
+    chunks = written(docs.select(F.col(id_col).alias("id"), held_out.alias("held_out"), F.col(text_col).alias("text")).mapInArrow(
+        cut, f"chunk long, tokens long, training long, ids array<{field}>, held_out array<boolean>, lengths binary, words binary, numbers binary"), "chunks")
+    all_tokens, tokens = (n or 0 for n in chunks.agg(F.sum("tokens"), F.sum("training")).first())
+    ranges = max(LEAST_RANGES, all_tokens // RANGE_TOKENS)
+
+    def ask_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            lengths, grams = grams_of(row, order)
+            training = np.repeat(~np.array(row["held_out"], bool), lengths)
+            for g in grams:
+                yield _asked(row["chunk"], g.size, g.hashes, np.bincount(g.at, training[g.ends], len(g.hashes)), ranges)
+
+    def ask_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            grams = grams_of(row, order)[1]
+            for shorter, g in zip(grams, grams[1:]):
+                # An n-gram that occurs once has one follower: nobody is asked.
+                often = _read(row["counts"], shorter.size) >> 1 > 1
+                n = np.bincount(g.before, _read(row["counts"], g.size) & 1, len(often))
+                yield _asked(row["chunk"], shorter.size, shorter.hashes[often], n[often], ranges)
+
+    def answered(asked: DataFrame, name: str) -> DataFrame:
+        return written(asked.groupBy("size", "part").applyInArrow(_answer, ANSWERED), name)
+
+    texts = chunks.drop("ids")
+    counts = answered(texts.mapInArrow(ask_counts, ASKED), "gram_counts")
+    followers = answered(_with_answers(texts, counts=counts).mapInArrow(ask_followers, ASKED), "gram_followers")
+
+    totals = {r["size"]: r for r in counts.groupBy("size").agg(*(F.sum(c).alias(c) for c in ("distinct", "once", "twice"))).collect()}
+    # Of n occurrences, this much goes to words not seen after the same n-gram.
+    discounts = [min(max(r.once / max(r.once + 2 * r.twice, 1), 0.1), 0.9) for _, r in sorted(totals.items())]
+    distinct = totals[1].distinct if totals else 0
+    per_token = float(np.log10(tokens + distinct + 1))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, row = shared.value, TaskContext.get().partitionId() << 40
         for batch in batches:
-            scored = [model.score(t.as_py()) for t in batch.column(2)]
-            n_tokens, n_known, base, score, rare = zip(*scored) if scored else [()] * 5
-            yield pa.record_batch({
-                "row": pa.array(range(row, row + len(scored)), pa.int64()), "id": batch.column(0), "held_out": batch.column(1),
-                "n_tokens": pa.array(n_tokens, pa.int64()), "n_known": pa.array(n_known, pa.int64()),
-                "base": pa.array(base, pa.float64()), "score": pa.array(score, pa.float64()),
-                "rare": pa.array([r.view(np.int64) for r in rare], pa.list_(pa.int64())),
-            })
-            row += len(scored)
-
-    scored = written(rows.mapInArrow(
-        read, f"row long, id {kind}, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<long>"), "scored")
-    tokens, unseen = max(model.tokens, 1), model.discount * model.distinct / model.tokens if model.tokens else 1.0
-    rest = (
-        scored.select("row", F.explode("rare").alias("gram"))
-        .join(words.where(F.col("n") < model.tokens * STATE_SHARE), "gram", "left")
-        .groupBy("row").agg(
-            F.count("n").alias("rare_known"),
-            F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("rare_base"),
-            F.sum(F.when(F.col("n").isNull(), float(np.log10(unseen))).otherwise(F.log10((F.col("n") - model.discount) / tokens))).alias("rare_score"))
-    )
-    per_token = float(np.log10(model.tokens + model.distinct + 1))
-    zero = F.lit(0)
-    return scored.join(rest, "row", "left").select(
-        F.col("id").alias(id_col), "held_out", "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", zero)).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", zero) - F.col("n_tokens") * per_token).alias("base_score"),
-        (F.col("score") + F.coalesce("rare_score", zero)).alias("score"),
-    )
+            for i, row in enumerate(_rows(iter([batch.drop_columns(["ids"])]))):
+                lengths, grams = grams_of(row, order)
+                n = [_read(row["counts"], g.size) >> 1 for g in grams]
+                after = [np.minimum(x, 1) for x in n[:-1]]
+                for g, own, x in zip(grams, after, n):
+                    own[x > 1] = _read(row["followers"], g.size) >> 1
+                chances = log_probabilities(grams, n, after, tokens, distinct, discounts) if tokens else np.zeros(lengths.sum())
+                known, starts = n[0][grams[0].at], np.cumsum(lengths) - lengths
+                yield pa.record_batch({
+                    "id": batch.column("ids")[i].values, "held_out": pa.array(row["held_out"], pa.bool_()),
+                    "n_tokens": pa.array(lengths), "n_known": pa.array(np.add.reduceat(known > 0, starts, dtype=np.int64)),
+                    "base": pa.array(np.add.reduceat(np.log10(known + 1.0), starts) - lengths * per_token),
+                    "score": pa.array(np.add.reduceat(chances, starts)),
+                })
+
+    return _with_answers(chunks, counts=counts, followers=followers).mapInArrow(
+        read, f"id {field}, held_out boolean, n_tokens long, n_known long, base double, score double",
+    ).select(
+        F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+        F.col("base").alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

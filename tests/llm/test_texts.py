@@ -82,19 +82,40 @@ def test_scores_of_the_base_model(spark):
     assert {r.score for r in language_model.score_texts(frame(spark, ODD), F.lit(True)).collect()} == {0.0}
 
 
-def test_probabilities_after_every_state_add_up(spark):
+def brute_model(texts, order=3):
+    """Probability of a word after others, from counts of all n-grams."""
+    counts = Counter(tuple(t[i:i + n]) for t in texts for n in range(1, order + 1) for i in range(len(t) - n + 1))
+    followers, tokens = Counter(g[:-1] for g in counts), sum(map(len, texts))
+
+    def discount(n):
+        own = Counter(c for g, c in counts.items() if len(g) == n)
+        return min(max(own[1] / max(own[1] + 2 * own[2], 1), 0.1), 0.9)
+    discounts = [discount(n + 1) for n in range(order)]
+
+    def chance(before, word):
+        if not before:
+            n = counts[word,]
+            return (n - discounts[0] if n else discounts[0] * followers[()]) / tokens
+        shorter, n = chance(before[1:], word), counts[before]
+        return (max(counts[*before, word] - discounts[len(before)], 0) + discounts[len(before)] * followers[before] * shorter) / n if n else shorter
+    return counts, chance
+
+
+def test_every_ngram_counts(spark, monkeypatch):
+    """Scores agree with a model of all n-grams, most of them of rare words,
+    whose probabilities add up after every n-gram."""
     rng = random.Random(3)
-    texts = [(i, " ".join(rng.choice("abcde") for _ in range(50))) for i in range(40)]
-    training = frame(spark, texts).select("text")
-    words = language_model._totals(training, language_model.tokens_of)
-    model = language_model.build(words, training)
-    assert len(model.fail) > model.n_context + 1, "some pairs of words are states"
-    rest = sum(10 ** x for x, c in zip(model.logs, model.context) if c < 0) + model.discount * model.distinct / model.tokens
-    for state in range(len(model.fail)):
-        down, at = 0.0, state
-        while at:
-            down, at = down + model.weight[at], model.fail[at]
-        assert sum(10 ** model.step(state, w)[1] for w in range(model.n_context)) + 10 ** down * rest == pytest.approx(1)
+    phrases = [[f"w{rng.randrange(3000)}" for _ in range(6)] for _ in range(400)]
+    rows = [(i, " ".join(w for _ in range(8) for w in rng.choice(phrases))) for i in range(300)] + [(300, None), (301, "new w1 words"), (302, "w1")]
+    tokens = {i: [*(t or "").split(), None] for i, t in rows}
+    counts, chance = brute_model([t for i, t in tokens.items() if i % 3])
+    words = [g[0] for g in counts if len(g) == 1]
+    for before in [(), *rng.sample([g for g in counts if len(g) < 3 and g[-1]], 30)]:
+        assert sum(chance(before, w) for w in [*words, "unseen"]) == pytest.approx(1)
+    monkeypatch.setattr(language_model, "LEAST_RANGES", 3)
+    got = {r.doc_id: r.score for r in language_model.score_texts(frame(spark, rows).repartition(4), F.col("doc_id") % 3 == 0).collect()}
+    want = {i: sum(math.log10(chance(tuple(t[max(0, k - 2):k]), w)) for k, w in enumerate(t)) for i, t in tokens.items()}
+    assert got == pytest.approx(want)
 
 
 def test_held_out_documents_score_above_the_base_model(spark, sf001):
