@@ -8,11 +8,12 @@ every consumer reads numbers and hours the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_wall_to_instant
 from skyledger.functions.parsing import parse_double, parse_int, parse_local_hour
+from skyledger.llm.tables import written
 from skyledger.operators.common import checked_broadcast
 from skyledger.schemas import (
     DOUBLE_FIELDS, FEED_FIELDS, INT_FIELDS, MAX_TEXT_LENGTH, NUMERIC_FIELDS, TEXT_FIELDS,
@@ -215,66 +216,60 @@ def record_hashes(records: DataFrame) -> DataFrame:
     return records.select("payload_id", F.xxhash64(*_marked([*FEED_FIELDS, "corrupt_record"])).alias("h"))
 
 
-def minhash_signatures(hashes: DataFrame, n_hashes: int) -> DataFrame:
-    """Per payload, the minimum of ``n_hashes`` salted re-hashes of its
-    record hashes (a MinHash signature).  Repeated records do not change a
-    minimum, so no de-duplication pass is needed, and every minimum
-    combines on the map side."""
-    mins = [F.min(F.xxhash64(F.lit(i), F.col("h"))).alias(f"_m{i}") for i in range(n_hashes)]
-    return hashes.groupBy("payload_id").agg(*mins)
-
-
-def resend_candidates(signatures: DataFrame, payloads: DataFrame, bands: int, rows: int) -> DataFrame:
-    """For each payload, the earlier payloads it may re-send: at most one for
-    each band of its signature (locality-sensitive hashing) and one for the
-    whole signature, which only full copies share.  Each bucket links its
-    payloads to the bucket's earliest payload, so no pairs within a bucket are
-    formed."""
-    sig = signatures.join(payloads.select("payload_id", "fetched_at"), "payload_id")
-    parts = [range(b * rows, (b + 1) * rows) for b in range(bands)] + [range(bands * rows)]
-    band_keys = F.array(*[
-        F.struct(F.lit(b).alias("_band"), F.xxhash64(F.lit(b), *[F.col(f"_m{i}") for i in part]).alias("_bucket"))
-        for b, part in enumerate(parts)
-    ])
-    banded = sig.select("payload_id", "fetched_at", F.explode(band_keys).alias("_k")).select(
-        "payload_id", "fetched_at", "_k._band", "_k._bucket"
-    )
-    first = banded.groupBy("_band", "_bucket").agg(F.min(F.struct("fetched_at", "payload_id")).alias("_first"))
-    linked = banded.join(first, ["_band", "_bucket"]).filter(F.col("_first.payload_id") != F.col("payload_id"))
-    return linked.select(
-        "payload_id", "fetched_at",
-        F.col("_first.payload_id").alias("original_payload_id"),
-        F.col("_first.fetched_at").alias("original_fetched_at"),
-    ).distinct()
+def payload_contents(hashes: DataFrame, payloads: DataFrame, bands: int, rows: int) -> DataFrame:
+    """Per payload, from its distinct record hashes: their number, a hash of
+    them all (``content``), and the ``buckets`` that similar payloads share,
+    one for each band of a MinHash signature (the minima of ``bands * rows``
+    salted re-hashes)."""
+    mins = [F.min(F.xxhash64(F.lit(i), F.col("h"))).alias(f"_m{i}") for i in range(bands * rows)]
+    whole = F.xxhash64(F.count("*"), F.bit_xor("h"), F.bit_xor(F.xxhash64(F.lit(-1), "h")))
+    buckets = F.array(*[F.xxhash64(F.lit(b), *[F.col(f"_m{b * rows + i}") for i in range(rows)]) for b in range(bands)])
+    return hashes.groupBy("payload_id").agg(F.count("*").alias("n_distinct"), whole.alias("content"), *mins).join(
+        payloads.select("payload_id", "fetched_at"), "payload_id").select(
+        "payload_id", "fetched_at", "n_distinct", "content", buckets.alias("buckets"))
 
 
 def resends(records: DataFrame, payloads: DataFrame, min_jaccard: float = 0.9, n_hashes: int = 32,
             bands: int = 8) -> DataFrame:
     """Payloads whose distinct records overlap an earlier payload's with a
-    Jaccard similarity of at least ``min_jaccard``, with that payload, the
-    exact similarity and the delay between the fetches.  Candidates come from
-    MinHash banding; each candidate pair is then verified exactly with a
-    record-level join, and of a payload's verified originals the earliest is
-    reported."""
-    hashes = record_hashes(records)
-    sigs = minhash_signatures(hashes, n_hashes)
-    cand = resend_candidates(sigs, payloads, bands, n_hashes // bands)
-    # Exact check of each candidate pair over the distinct records of the
-    # payloads involved only.
-    pairs = cand.select("payload_id", "original_payload_id")
-    involved = pairs.select("payload_id").union(pairs.select("original_payload_id")).distinct()
-    distinct = hashes.join(involved, "payload_id").distinct()
-    sizes = distinct.groupBy("payload_id").agg(F.count("*").alias("n_distinct"))
-    theirs = distinct.select(F.col("payload_id").alias("original_payload_id"), "h")
-    shared = distinct.join(pairs, "payload_id").join(theirs, ["original_payload_id", "h"]).groupBy(
-        "payload_id", "original_payload_id").agg(F.count("*").alias("shared_records"))
-    original_sizes = sizes.select(F.col("payload_id").alias("original_payload_id"), F.col("n_distinct").alias("_n_orig"))
-    j = cand.join(shared, ["payload_id", "original_payload_id"]).join(sizes, "payload_id").join(original_sizes, "original_payload_id")
-    jaccard = F.col("shared_records") / (F.col("n_distinct") + F.col("_n_orig") - F.col("shared_records"))
-    delay = (F.unix_micros("fetched_at") - F.unix_micros("original_fetched_at")) / F.lit(60_000_000.0)
-    columns = ["original_fetched_at", "original_payload_id", "shared_records", "jaccard", "delay_minutes"]
-    verified = j.withColumn("jaccard", jaccard).filter(F.col("jaccard") >= min_jaccard).withColumn(
-        "delay_minutes", F.floor(delay).cast("bigint"))
-    return verified.groupBy("payload_id", "fetched_at").agg(F.min(F.struct(*columns)).alias("_o")).select(
-        "payload_id", "fetched_at", "_o.original_payload_id", "_o.original_fetched_at", "_o.shared_records",
-        "_o.jaccard", "_o.delay_minutes")
+    Jaccard similarity of at least ``min_jaccard``, with the earliest such
+    payload, the exact similarity and the delay between the fetches.
+
+    Similar payloads share buckets (MinHash banding).  A payload is compared,
+    record by record, with the earlier payloads of its buckets, of which exact
+    copies count as one: the earliest first, then in rounds of twice as many,
+    until one is similar enough or none is left."""
+    hashes = written(record_hashes(records).distinct(), "payload_records")
+    contents = written(payload_contents(hashes, payloads, bands, n_hashes // bands), "payload_contents")
+    later = contents.select("payload_id", "fetched_at", "n_distinct", F.explode("buckets").alias("bucket"))
+    in_bucket = contents.select("content", F.explode("buckets").alias("bucket"), F.struct("fetched_at", "payload_id", "n_distinct").alias("original"))
+    earliest = in_bucket.groupBy("bucket", "content").agg(F.min("original").alias("original"))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("original"))
+    earliest = written(earliest.select("bucket", "original", place.alias("place")), "payload_buckets")
+
+    found = contents.sparkSession.createDataFrame(
+        [], "payload_id long, fetched_at timestamp, _o struct<original_fetched_at: timestamp, original_payload_id: long, "
+            "shared_records: long, jaccard: double, delay_minutes: long>")
+    own, original = F.struct("fetched_at", "payload_id"), F.struct("original.fetched_at", "original.payload_id")
+    known = F.struct("_o.original_fetched_at", "_o.original_payload_id")
+    first, n = 1, 1
+    while True:
+        pairs = written(
+            later.join(earliest.where(F.col("place").between(first, first + n - 1)), "bucket").where(original < own)
+            .join(found.select("payload_id", "_o"), "payload_id", "left").where(F.col("_o").isNull() | (original < known))
+            .select("payload_id", "fetched_at", "n_distinct", F.col("original.payload_id").alias("original_payload_id"), "original").distinct(), "payload_pairs")
+        if pairs.isEmpty():
+            break
+        theirs = hashes.withColumnRenamed("payload_id", "original_payload_id")
+        shared = hashes.join(pairs.select("payload_id", "original_payload_id"), "payload_id").join(theirs, ["original_payload_id", "h"]).groupBy(
+            "payload_id", "original_payload_id").agg(F.count("*").alias("shared_records"))
+        jaccard = F.col("shared_records") / (F.col("n_distinct") + F.col("original.n_distinct") - F.col("shared_records"))
+        delay = (F.unix_micros("fetched_at") - F.unix_micros("original.fetched_at")) / F.lit(60_000_000.0)
+        similar = pairs.join(shared, ["payload_id", "original_payload_id"]).where(jaccard >= min_jaccard).select(
+            "payload_id", "fetched_at", F.struct(
+                F.col("original.fetched_at").alias("original_fetched_at"), "original_payload_id", "shared_records",
+                jaccard.alias("jaccard"), F.floor(delay).cast("bigint").alias("delay_minutes")).alias("_o"))
+        found = written(found.unionByName(similar).groupBy("payload_id", "fetched_at").agg(F.min("_o").alias("_o")), "payload_resends")
+        first, n = first + n, 2 * n
+    return found.select(
+        "payload_id", "fetched_at", "_o.original_payload_id", "_o.original_fetched_at", "_o.shared_records", "_o.jaccard", "_o.delay_minutes")

@@ -67,6 +67,27 @@ def test_copies_are_found_behind_a_partly_similar_payload(spark):
     assert {(r["payload_id"], r["original_payload_id"], r["jaccard"]) for r in got} == {(10 * g + 3, 10 * g + 2, 1.0) for g in range(20)}
 
 
+def test_originals_are_found_behind_many_partly_similar_payloads(spark):
+    """Made-up payloads: 1 to 12 share most records with 13, and 14 re-sends 13
+    with a few records changed."""
+    import datetime as dt
+    import random
+
+    from skyledger.operators.feed import resends
+    from skyledger.schemas import RECORDS_SCHEMA
+
+    rng, empty, rows = random.Random(5), {f.name: None for f in RECORDS_SCHEMA.fields}, []
+    for g in range(20):
+        for k in range(1, 15):
+            changed = set(rng.sample(range(200), {13: 0, 14: 8}.get(k, 30)))
+            rows += [empty | {"payload_id": 100 * g + k, "pos": n, "nmun": f"place {g} {n} {k if n in changed else ''}"} for n in range(200)]
+    at = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    payloads = spark.createDataFrame([(100 * g + k, at + dt.timedelta(hours=k)) for g in range(20) for k in range(1, 15)],
+                                     "payload_id long, fetched_at timestamp")
+    got = resends(spark.createDataFrame(rows, RECORDS_SCHEMA), payloads).collect()
+    assert {(r["payload_id"], r["original_payload_id"], r["shared_records"]) for r in got} == {(100 * g + 14, 100 * g + 13, 192) for g in range(20)}
+
+
 def test_record_hash_tells_nulls_apart(spark):
     from skyledger.operators.feed import record_hashes
     from skyledger.schemas import RECORDS_SCHEMA
