@@ -1,9 +1,11 @@
 """Conversations from messages that quote one another.
 
 Mail and forum messages carry what they answer as quoted lines, one ``>`` for
-each level.  Every quoted line is looked up, by its normalised text, among the
-lines that others wrote before; the message that accounts for most of a reply's
-quotes is the one it answers.  Following answers back gives each conversation.
+each level.  What a reply quotes is looked up, by its normalised text, among the
+messages written before.  A message that is quoted as a whole is the one
+answered, and of several with the same text the one whose own quotes agree with
+the reply's deeper ones.  Where only parts are quoted, single lines tell.
+Following answers back gives each conversation.
 """
 
 from __future__ import annotations
@@ -30,36 +32,55 @@ def normal_form(line: Column) -> Column:
     return F.trim(F.lower(F.regexp_replace(F.regexp_replace(line, QUOTE, ""), r"\s+", " ")))
 
 
-def _latest_author(lines: DataFrame) -> DataFrame:
-    """Each quoted line with ``original``: the last earlier message that holds
-    it as a line of its own.
+def _latest_author(keys: DataFrame) -> DataFrame:
+    """Each quoted key (``level`` over 0) with ``original``: the last earlier
+    message that has it as its own.
 
-    Lines are compared within an hour, and only the last author of an hour is
-    carried over to later ones: however often a line occurs, no task gets all
-    of its rows.
+    Rows are compared within an hour, and only the last author of an hour is
+    carried over to later ones.
     """
-    before = Window.partitionBy("line", "hour").orderBy("at", "id", F.col("level") == 0).rowsBetween(Window.unboundedPreceding, -1)
+    keys = keys.withColumn("range", F.date_trunc("hour", "at"))
+    before = Window.partitionBy("key", "range").orderBy("at", "id", F.col("level") == 0).rowsBetween(Window.unboundedPreceding, -1)
     author = F.when(F.col("level") == 0, F.col("id"))
-    within = lines.withColumn("original", F.last(author, ignorenulls=True).over(before)).where("level > 0")
-    hours = lines.groupBy("line", "hour").agg(F.max(F.when(F.col("level") == 0, F.struct("at", "id"))).getField("id").alias("author"))
-    earlier = Window.partitionBy("line").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = hours.select("line", "hour", F.last("author", ignorenulls=True).over(earlier).alias("carried"))
-    return within.join(carried, ["line", "hour"], "left").select(
-        "id", "level", "chars", F.coalesce("original", "carried").alias("original"))
+    within = keys.withColumn("original", F.last(author, ignorenulls=True).over(before)).where("level > 0")
+    parts = keys.groupBy("key", "range").agg(F.max(F.when(F.col("level") == 0, F.struct("at", "id"))).getField("id").alias("author"))
+    earlier = Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select("key", "range", F.last("author", ignorenulls=True).over(earlier).alias("carried"))
+    return within.join(carried, ["key", "range"], "left").select(
+        "id", "level", "size", F.coalesce("original", "carried").alias("original")).where("original is not null")
+
+
+def _passages(lines: DataFrame) -> DataFrame:
+    """What each message says, and what it quotes, as keys that agree where a
+    message is quoted as a whole: one for the text alone (``size`` 1), one with
+    the next level of quotes, and so on."""
+    levels = lines.withColumn("levels", F.array_sort(F.array_distinct(F.transform("lines", lambda x: x.level))))
+    hashed = levels.select("id", "at", F.transform("levels", lambda level: F.struct(
+        level.alias("level"), F.xxhash64(F.transform(F.filter("lines", lambda x: x.level == level), lambda x: x.normal)).alias("text"))).alias("said"))
+
+    def keys(level: int) -> Column:
+        """Keys of the text at a level and of what is quoted below it."""
+        own = F.transform(F.filter("said", lambda x: x.level >= level), lambda x: F.struct((x.level - level).alias("level"), x.text.alias("text")))
+        there = F.exists("said", lambda x: x.level == level)
+        return F.when(there, F.transform(own, lambda _, i: F.struct(
+            F.lit(level).alias("level"), (i + 1).alias("size"), F.xxhash64(F.slice(own, F.lit(1), i + 1)).alias("key"))))
+
+    none = F.array().cast("array<struct<level: int, size: int, key: bigint>>")
+    return hashed.select("id", "at", F.explode(F.concat(F.coalesce(keys(0), none), F.coalesce(keys(1), none))).alias("k")).select("id", "at", "k.*")
 
 
 def answers(messages: DataFrame) -> DataFrame:
-    """Which message (``parent``) each reply (``id``) answers.  Lines quoted
-    once tell; deeper quotes only where those lead nowhere."""
-    lines = (
-        messages.select("id", "at", F.explode(F.split("text", "\n", -1)).alias("raw"))
-        .select("id", "at", quote_level(F.col("raw")).alias("level"), normal_form(F.col("raw")).alias("normal"))
-        .where("normal != ''")
-        .select("id", "at", F.date_trunc("hour", "at").alias("hour"), "level",
-                F.char_length("normal").alias("chars"), F.xxhash64("normal").alias("line"))
-    )
-    votes = _latest_author(lines).where("original is not null").groupBy("id", "level", "original").agg(F.sum("chars").alias("chars"))
-    return votes.groupBy("id").agg(F.max_by("original", F.struct(-F.col("level"), "chars", "original")).alias("parent"))
+    """Which message (``parent``) each reply (``id``) answers.  Messages quoted
+    as a whole come first, those that agree with most levels of quotes before
+    others; then lines quoted once, and deeper ones where those lead nowhere."""
+    lines = messages.select("id", "at", F.filter(
+        F.transform(F.split("text", "\n", -1), lambda raw: F.struct(quote_level(raw).alias("level"), normal_form(raw).alias("normal"))),
+        lambda x: x.normal != "").alias("lines"))
+    single = lines.select("id", "at", F.explode("lines").alias("x")).select(
+        "id", "at", "x.level", F.char_length("x.normal").alias("size"), F.xxhash64("x.normal").alias("key"))
+    votes = _latest_author(single).groupBy("id", "level", "original").agg(F.sum("size").alias("size")).withColumn("whole", F.lit(False))
+    votes = votes.unionByName(_latest_author(_passages(lines)).withColumn("whole", F.lit(True)))
+    return votes.groupBy("id").agg(F.max_by("original", F.struct("whole", -F.col("level"), "size", "original")).alias("parent"))
 
 
 def _origins(links: DataFrame) -> DataFrame:

@@ -264,6 +264,22 @@ def test_conversations(spark):
     assert chat.conversations(df.limit(0)).count() == 0
 
 
+def test_replies_find_their_thread_among_repeated_lines(spark):
+    """Made-up messages: other threads repeat the lines of what is answered,
+    all at the same hour or the same moment."""
+    rows = [
+        ("a1", 1, "Hello\nIs the bridge open?\nThanks"), ("b1", 2, "Hello\nWhen does it rain?"),
+        ("a2", 3, "> Hello\n> Is the bridge open?\n> Thanks\nYes"), ("b2", 4, "> Hello\n> When does it rain?\nYes"),
+        ("c1", 5, "Hello\nNothing else"), ("c2", 6, "Is the bridge open?\nI ask too"), ("c3", 7, "Well\nThanks"),
+        ("a3", 8, "> Hello\n> Is the bridge open?\n> Thanks\nNo"), ("a4", 9, "> > Hello\n> > Is the bridge open?\n> > Thanks\n> Yes\nGood"),
+    ] + [(f"d{i:03}", 20, "> Nothing else\nSame") for i in range(300)]
+    df = spark.createDataFrame([(i, s, "user", t) for i, s, t in rows], "message_id string, s long, role string, text string").withColumn(
+        "sent_at", F.timestamp_seconds("s"))
+    got = {r.message_id: r.parent_id for r in chat.conversations(df).collect()}
+    assert got == {"a1": None, "b1": None, "a2": "a1", "b2": "b1", "c1": None, "c2": None, "c3": None, "a3": "a1", "a4": "a2"} | {
+        f"d{i:03}": "c1" for i in range(300)}
+
+
 def test_long_chains(spark):
     links = spark.range(100).select("id", F.when(F.col("id") > 0, F.col("id") - 1).alias("parent"))
     assert {(r.id, r.root, r.depth) for r in chat._origins(links).collect()} == {(i, 0, i) for i in range(100)}
