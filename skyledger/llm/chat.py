@@ -36,10 +36,13 @@ def _latest_author(keys: DataFrame) -> DataFrame:
     """Each quoted key (``level`` over 0) with ``original``: the last earlier
     message that has it as its own.
 
-    Rows are compared within an hour, and only the last author of an hour is
-    carried over to later ones.
+    Rows are compared within a range of keys, times and ids.  Only the last
+    author of a range is carried over to the key's later ones: however often a
+    key occurs, at whatever times, no task gets all of its rows.
     """
-    keys = keys.withColumn("range", F.date_trunc("hour", "at"))
+    # Several ranges a task, so that those of one key spread evenly.
+    ranges = 4 * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = written(keys.repartitionByRange(ranges, "key", "at", "id").withColumn("range", F.spark_partition_id()), "quotes")
     before = Window.partitionBy("key", "range").orderBy("at", "id", F.col("level") == 0).rowsBetween(Window.unboundedPreceding, -1)
     author = F.when(F.col("level") == 0, F.col("id"))
     within = keys.withColumn("original", F.last(author, ignorenulls=True).over(before)).where("level > 0")
