@@ -6,8 +6,9 @@ import html
 import re
 from typing import NamedTuple
 
-#: Elements whose content isn't text of the page.
-HIDDEN = "script|style|noscript|template|head|svg|iframe|object|select|textarea|button"
+#: Elements whose content isn't text of the page.  A head isn't one of them: its
+#: end tag may be missing, and all that can stand in it is hidden or empty.
+HIDDEN = "script|style|noscript|template|title|svg|iframe|object|select|textarea|button"
 #: Elements that stand within a line of text; all others begin a new block.
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s
     samp small span strike strong sub sup time tt u var wbr br""".split())
@@ -16,7 +17,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that end when another of their group begins.
 GROUPS = ({"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"})
 
-_DROPPED = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:[^\"'>]|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</\1\s*>|\Z)|<[!?][^>]*+>", re.I | re.S)
+_ATTRIBUTES = r"""(?:[^"'>]|"[^"]*+"|'[^']*+')*+"""
+_DROPPED = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<svg\b{_ATTRIBUTES}>(?<=/>)|<({HIDDEN})\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|</?head(?=[\s/>]){_ATTRIBUTES}>|<[!?][^>]*+>", re.I | re.S)
 _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^\"'>]|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WHITE = re.compile(r"[ \t-\r]+")

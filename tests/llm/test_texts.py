@@ -173,6 +173,14 @@ def test_blocks_of_broken_markup():
     assert len(html_blocks.blocks("<p>x" * 20_000)) == 20_000
 
 
+def test_hidden_elements_without_end_tags():
+    texts = lambda page: [(b.path, b.text) for b in html_blocks.blocks(page)]
+    head = "<html><head lang=en><meta charset=utf-8><title>T</title><script>'<p>no'</script><style>p {}</style>"
+    for rest in ("<body><p>Text</body>", "</head><body><p>Text", "<p>Text"):
+        assert [t for _, t in texts(head + rest)] == ["Text"] and "head" not in texts(head + rest)[0][0]
+    assert [t for _, t in texts('<p>a<svg class="x"/>b<p>c<svg><path d="M0"/><text>no</text></svg>d<header>e</header>')] == ["a b", "c d", "e"]
+
+
 def test_extraction(spark, sf001):
     pages = [r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").orderBy("page_id").limit(120).collect()]
     labeller = extraction.train(pages[:100])
