@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import utc_wall_to_instant
 from skyledger.functions.parsing import parse_double, parse_int, parse_local_hour
-from skyledger.llm.tables import written
 from skyledger.operators.common import checked_broadcast
 from skyledger.schemas import (
     DOUBLE_FIELDS, FEED_FIELDS, INT_FIELDS, MAX_TEXT_LENGTH, NUMERIC_FIELDS, TEXT_FIELDS,
 )
+from skyledger.sources.sinks import written
 
 # Verdicts given to a landed payload, in the order they are tested.
 HTTP_ERROR, NO_ROWS, CORRUPT, OK = "http_error", "no_rows", "corrupt", "ok"

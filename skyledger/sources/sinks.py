@@ -10,6 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyledger.session import scratch_dir
+
+
+def written(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    """``df`` as a stored table under the shared scratch folder: computed once,
+    and still there when an executor is lost."""
+    path = scratch_dir(df.sparkSession, name)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty frame the optimizer can see is empty, so joins against it and
     unions with it are removed from the plan rather than executed."""
