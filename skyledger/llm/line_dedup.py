@@ -17,9 +17,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.tables import others, written
+from skyledger.llm.tables import others
 from skyledger.llm.text import WHITE, lower_ascii
 from skyledger.session import scratch_dir
+from skyledger.sources.sinks import written
 from skyledger.sources.tables import read_table
 
 MIN_CHARS = 40

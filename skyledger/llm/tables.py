@@ -1,20 +1,9 @@
-"""Intermediate tables, written to the shared scratch folder and read back."""
+"""Columns of tables that operators add to."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from skyledger.session import scratch_dir
-
-
-def written(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
-    """``df`` as a stored table: computed once, and still there when an
-    executor is lost."""
-    path = scratch_dir(df.sparkSession, name)
-    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def others(df: DataFrame, *taken: str) -> list[str]:
     """The columns of ``df`` but those that new columns of these names replace."""
