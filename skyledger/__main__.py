@@ -16,10 +16,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from skyledger.plans import as_written, feed, forecasts, history, municipal, runlog, sql
+from skyledger.plans import as_written, feed, forecasts, history, landed, municipal, runlog, sql, timelines
 from skyledger.streaming import jobs as streams
 
-MODULES = [feed, forecasts, history, as_written, municipal, runlog, sql, streams]
+MODULES = [feed, forecasts, history, as_written, landed, municipal, runlog, sql, timelines, streams]
 
 # Parameters through which a job takes its own output folder.
 OUTPUT_PARAMS = ["out_dir", "history_dir", "summary_dir", "enriched_dir", "state_dir"]

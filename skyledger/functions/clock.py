@@ -74,4 +74,4 @@ def day_of_month(c: Column) -> Column:
 
 def whole_hour(wall: Column) -> Column:
     """A wall-clock value cut to its hour, whatever the session's zone."""
-    return wall - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(wall), F.second(wall).cast("decimal(18,6)"))
+    return wall - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(wall), F.date_part(F.lit("SECOND"), wall))

@@ -137,21 +137,17 @@ def _municipal_winners(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
 
 
 def recent_weather_by_municipality(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                                   out_dir: str | None = None, run_ts: dt.datetime | None = None,
-                                   write_history: bool = True) -> DataFrame:
+                                   out_dir: str | None = None, run_ts: dt.datetime | None = None) -> DataFrame:
     """Mean temperature, precipitation probability and precipitation per
     place over the two hours up to ``as_of``, with the place's current
     municipal value.  Places without a municipal row are dropped.
 
-    The result replaces the ``as_of`` run hour in ``out_dir/recent_weather``
-    (``out_dir`` is a new scratch folder by default) and is returned as stored.
-    With an ``out_dir``, new feed rows are first appended to
-    ``out_dir/history``."""
-    history_dir = f"{out_dir}/history" if out_dir else None
-    if history_dir and write_history:
-        history_load_intended(spark, tables_dir, history_dir, run_ts)
-    out = recent_weather_rows(spark, tables_dir, as_of, history_dir)
+    New feed rows are first appended to ``out_dir/history`` (``out_dir`` is a
+    new scratch folder by default).  The result replaces the ``as_of`` run hour
+    in ``out_dir/recent_weather`` and is returned as stored."""
     out_dir = out_dir or scratch_dir(spark, "recent_weather")
+    history_load_intended(spark, tables_dir, f"{out_dir}/history", run_ts)
+    out = recent_weather_rows(spark, tables_dir, as_of, f"{out_dir}/history")
     label = as_of.strftime("%Y-%m-%dT%H")
     overwrite_partitions(out.withColumn("run_hour", F.lit(label)), f"{out_dir}/recent_weather", ["run_hour"])
     stored = T.StructType([*out.schema.fields, T.StructField("run_hour", T.StringType())])
