@@ -20,7 +20,7 @@ from skyledger.operators.feed import constraint_violations, require_no_violation
 from skyledger.plans.inputs import accepted, typed_feed, TYPED_FEED_SQL
 from skyledger.schemas import FORECAST_KEY, HISTORY_SCHEMA, PLACE_KEY, TEXT_FIELDS
 from skyledger.session import scratch_dir
-from skyledger.sources.sinks import append_partitioned, overwrite_partitions, read_parquet_or_empty, write_new_table
+from skyledger.sources.sinks import append_partitioned, overwrite_partitions, read_parquet_or_empty, write_new_table, written
 from skyledger.sources.tables import read_table, row_count_bound, table_path
 
 # Span of the flagship's trailing window: as_of - 2 hours .. as_of, both ends included.
@@ -48,12 +48,32 @@ def stored_history(spark: SparkSession, tables_dir: str, history_dir: str | None
         given = history_within(given, *hours)
     if not history_dir:
         return given
-    appended = read_parquet_or_empty(spark, history_dir, APPENDED_SCHEMA)
-    if hours is not None and "hloc_date" in appended.columns:
+    appended = appended_history(spark, history_dir)
+    if hours is not None:
         appended = history_within(appended, *hours)
     return given.unionByName(appended.select(*given.columns))
 
 
+_PAYLOAD = T.StructType([T.StructField("payload_id", T.LongType())])
+
+
+def withdrawn_payloads(spark: SparkSession, history_dir: str) -> DataFrame:
+    """The payloads taken back out of the history in ``history_dir``."""
+    return read_parquet_or_empty(spark, f"{history_dir}_withdrawn", _PAYLOAD)
+
+
+def withdraw(payload_ids: DataFrame, history_dir: str) -> None:
+    """Note that these payloads don't count in the history in ``history_dir``:
+    their rows there are no longer read, and no later load adds them."""
+    payload_ids.select("payload_id").distinct().write.mode("append").parquet(f"{history_dir}_withdrawn")
+
+
+def appended_history(spark: SparkSession, history_dir: str) -> DataFrame:
+    """What loads have appended to ``history_dir``, without withdrawn payloads."""
+    schema = T.StructType([*APPENDED_SCHEMA.fields, T.StructField("hloc_date", T.DateType())])
+    return read_parquet_or_empty(spark, history_dir, schema).join(withdrawn_payloads(spark, history_dir), "payload_id", "left_anti")
+
+
 def intended_additions(typed: DataFrame, stored: DataFrame, run_ts=None, value_cols: list[str] | None = None) -> DataFrame:
     """Records whose (state, municipality, hour) history lacks; per key the
     first by arrival (fetch time, payload, position).  Names, revisions and
@@ -81,18 +101,51 @@ def history_load_intended(spark: SparkSession, tables_dir: str, history_dir: str
     stamp = F.lit(run_ts or dt.datetime.now(dt.timezone.utc))
     if strict:
         require_no_violations(constraint_violations(accepted(spark, tables_dir)), [*FORECAST_KEY, *TEXT_FIELDS])
-    typed = typed_feed(spark, tables_dir)
+    typed = typed_feed(spark, tables_dir).join(withdrawn_payloads(spark, history_dir), "payload_id", "left_anti")
     span = hour_range(read_table(spark, tables_dir, "forecast_records"))
     stored = stored_history(spark, tables_dir, history_dir, hours=span)
     adds = intended_additions(typed, stored, stamp)
     append_partitioned(adds.withColumn("hloc_date", F.to_date("hloc")), history_dir, ["hloc_date"])
-    loaded = read_parquet_or_empty(spark, history_dir, APPENDED_SCHEMA)
+    loaded = appended_history(spark, history_dir)
     if span is not None:
         loaded = history_within(loaded, *span)
     wall = spark.range(1).select(audit_stamp(stamp).alias("s")).first()["s"]
     return loaded.filter(F.col("insertd_at") == F.lit(wall)).select(*LOADED_COLUMNS)
 
 
+#: The payloads withdrawn by default landed from the first of these days up to the second.
+WITHDRAWN_DAYS = dt.datetime(2024, 5, 8, tzinfo=dt.timezone.utc), dt.datetime(2024, 5, 15, tzinfo=dt.timezone.utc)
+
+
+def payload_withdrawal(spark: SparkSession, tables_dir: str, out_dir: str | None = None, payload_ids: DataFrame | None = None) -> DataFrame:
+    """Take payloads that proved wrong (``payload_ids``, by default those of one
+    week) back out of history.  Returns each key that they had won, with the
+    record of the next payload that carried it, if there is one.
+
+    ``out_dir/history`` (``out_dir`` is a new scratch folder by default) has the
+    history with them; the corrected one is written to ``out_dir/corrected``,
+    into which no later load brings them back."""
+    out_dir = out_dir or scratch_dir(spark, "payload_withdrawal")
+    if payload_ids is None:
+        first, last = (F.lit(t) for t in WITHDRAWN_DAYS)
+        payload_ids = read_table(spark, tables_dir, "payloads").where((F.col("fetched_at") >= first) & (F.col("fetched_at") < last))
+    gone = written(payload_ids.select("payload_id").distinct(), "withdrawn_payloads")
+    history_load_intended(spark, tables_dir, f"{out_dir}/history")
+    before = appended_history(spark, f"{out_dir}/history")
+    lost = before.join(gone, "payload_id", "left_semi").select(*FORECAST_KEY, F.col("payload_id").alias("withdrawn_payload_id"))
+
+    # The rest stays as it is, so only the freed keys can get new rows.
+    corrected = f"{out_dir}/corrected"
+    if withdrawn_payloads(spark, corrected).join(gone, "payload_id").isEmpty():
+        before.join(gone, "payload_id", "left_anti").write.mode("append").partitionBy("hloc_date").parquet(corrected)
+        withdraw(gone, corrected)
+    history_load_intended(spark, tables_dir, corrected)
+    values = ["payload_id", "nmun", "temp", "probprec", "prec"]
+    own = appended_history(spark, corrected).select(*FORECAST_KEY, *values)
+    return lost.join(own, FORECAST_KEY, "left").select(
+        *FORECAST_KEY, F.when(F.col("payload_id").isNull(), "removed").otherwise("replaced").alias("action"), "withdrawn_payload_id", *values)
+
+
 def forecast_rows(spark: SparkSession, tables_dir: str, history_dir: str | None = None,
                   window: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
     """Keyed forecast rows: history plus what the intended load adds (or,
@@ -299,3 +352,20 @@ SELECT ides, idmun, hloc, insertd_at, nhor, nmun, temp, probprec, prec, desciel,
        dsem, hr, lat, lon, nes, raf, velvien
 FROM forecast_history WHERE ides IS NULL OR idmun IS NULL OR hloc IS NULL
 """
+
+# The history loaded from the payloads that stay, beside the one with all.
+PAYLOAD_WITHDRAWAL_SQL = FORECAST_ROWS_SQL + """
+, withdrawn AS (
+  SELECT payload_id FROM payloads
+  WHERE fetched_at >= TIMESTAMPTZ '2024-05-08 00:00:00+00' AND fetched_at < TIMESTAMPTZ '2024-05-15 00:00:00+00'
+), others AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT k.*, row_number() OVER (PARTITION BY ides, idmun, hloc ORDER BY fetched_at, payload_id, pos) AS rn
+    FROM keyed k ANTI JOIN withdrawn w USING (payload_id))
+  WHERE rn = 1
+)
+SELECT a.ides, a.idmun, a.hloc, CASE WHEN o.payload_id IS NULL THEN 'removed' ELSE 'replaced' END AS action,
+       a.payload_id AS withdrawn_payload_id, o.payload_id, o.nmun, o.temp, o.probprec, o.prec
+FROM additions a JOIN withdrawn w ON w.payload_id = a.payload_id
+LEFT JOIN others o ON o.ides = a.ides AND o.idmun = a.idmun AND o.hloc = a.hloc
+"""

@@ -68,3 +68,21 @@ def write_new_table(df: DataFrame, path: str, source_paths: list[str], partition
         w = w.partitionBy(*partition_cols)
     w.parquet(path)
 
+
+
+def merge_into_buckets(changes: DataFrame, path: str, keys: list[str], schema: T.StructType, n_buckets: int = 64) -> None:
+    """Put ``changes`` (one row per key, columns of ``schema``) into a stored
+    table, in place of its rows of the same keys.
+
+    The table is partitioned by a hash of the key.  Only the buckets that hold a
+    changed key are read and written again; repeated, a merge changes nothing."""
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
+    changes = written(changes.select(*schema.fieldNames()).withColumn("bucket", bucket), "merge_changes")
+    touched = [r[0] for r in changes.select("bucket").distinct().collect()]  # n_buckets at most
+    if not touched:
+        return
+    whole = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
+    stored = read_parquet_or_empty(changes.sparkSession, path, whole).where(F.col("bucket").isin(touched))
+    same = [stored[k].eqNullSafe(changes[k]) for k in keys]
+    merged = stored.join(changes, [stored["bucket"] == changes["bucket"], *same], "left_anti").unionByName(changes)
+    overwrite_partitions(written(merged, "merged_buckets"), path, ["bucket"])

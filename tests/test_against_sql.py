@@ -29,6 +29,7 @@ CASES = {
     "recent_weather_backfill": (history.recent_weather_backfill, history.BACKFILL_SQL),
     "history_compaction": (history.history_compaction, history.COMPACTION_SQL),
     "feed_snapshot_per_run_hour": (as_written.feed_snapshot_per_run_hour, as_written.FEED_SNAPSHOT_SQL),
+    "payload_withdrawal": (history.payload_withdrawal, history.PAYLOAD_WITHDRAWAL_SQL),
     "summary_refresh_as_written": (as_written.summary_refresh_as_written, as_written.SUMMARY_REFRESH_SQL),
     "enriched_publish_as_written": (as_written.enriched_publish_as_written, as_written.ENRICHED_PUBLISH_SQL),
     "municipal_files_load": (municipal.municipal_files_load, municipal.MUNICIPAL_FILES_LOAD_SQL),
