@@ -15,7 +15,7 @@ import zlib
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import audit_stamp, run_hour_label
@@ -23,10 +23,11 @@ from skyledger.functions.parsing import parse_local_hour
 from skyledger.operators.feed import CORRUPT, HTTP_ERROR, NO_ROWS, OK, type_records
 from skyledger.operators.merge import first_write_wins
 from skyledger.plans.forecasts import ARRIVAL, keyed
-from skyledger.plans.history import LOADED_COLUMNS, history_load_intended, hour_range, intended_additions, stored_history
-from skyledger.plans.inputs import accepted
+from skyledger.plans.history import LOADED_COLUMNS, MEASURES, history_load_intended, hour_range, intended_additions, stored_history
+from skyledger.plans.inputs import accepted, typed_feed
 from skyledger.schemas import FEED_FIELDS, FORECAST_KEY, MAX_TEXT_LENGTH, TEXT_FIELDS
 from skyledger.session import scratch_dir
+from skyledger.sources.catalog import insert_by_columns, table_at
 from skyledger.sources.sinks import append_partitioned, overwrite_partitions, written
 from skyledger.sources.tables import read_table, table_path
 
@@ -81,6 +82,12 @@ def _judged(spark: SparkSession, tables_dir: str, with_records: bool) -> DataFra
         "file_id", "file", "status", "fetched_at", verdict.alias("verdict"), n.alias("n_records"), "records")
 
 
+def _records(judged: DataFrame) -> DataFrame:
+    """The records of good files, fields as text, under the file's id."""
+    records = judged.where(F.col("verdict") == OK).select("file_id", "fetched_at", F.posexplode("records").alias("pos", "r"))
+    return records.select(F.col("file_id").alias("payload_id"), "pos", "fetched_at", "r.*")
+
+
 def landed_file_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A verdict for each landed file, from its own bytes."""
     return _judged(spark, tables_dir, with_records=False).select("file_id", "file", "status", "verdict", "n_records")
@@ -97,9 +104,9 @@ def landed_files_load(spark: SparkSession, tables_dir: str, out_dir: str | None
     history_load_intended(spark, tables_dir, f"{out_dir}/history")
     judged = written(_judged(spark, tables_dir, with_records=True), "unpacked_files")
     overwrite_partitions(judged.drop("records").withColumn("run_hour", run_hour_label(stamp)), f"{out_dir}/file_verdicts", ["run_hour"])
-    records = judged.where(F.col("verdict") == OK).select("file_id", "fetched_at", F.posexplode("records").alias("pos", "r"))
-    typed = keyed(type_records(records.select(F.col("file_id").alias("payload_id"), "pos", "fetched_at", "r.*")))
-    stored = stored_history(spark, tables_dir, f"{out_dir}/history", hours=hour_range(records.select("r.hloc")))
+    records = _records(judged)
+    typed = keyed(type_records(records))
+    stored = stored_history(spark, tables_dir, f"{out_dir}/history", hours=hour_range(records))
     values = [c for c in LOADED_COLUMNS if c not in (*FORECAST_KEY, "insertd_at", "payload_id")]
     adds = first_write_wins(typed, stored, FORECAST_KEY, ARRIVAL, ["payload_id", "pos", *values]).select(
         *FORECAST_KEY, F.col("payload_id").alias("file_id"), "pos", *values, audit_stamp(stamp).alias("insertd_at"))
@@ -108,6 +115,36 @@ def landed_files_load(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.schema(adds.schema).parquet(f"{out_dir}/history").where("file_id is not null").select(*adds.columns)
 
 
+def hourly_summary_update(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the hourly municipal summary up to date with landed files; returns
+    its new and changed rows.
+
+    The stored summary (the typed table at ``out_dir/hourly_summary``, by default
+    in a new scratch folder) has sums and counts for each place, hour and file,
+    so means stay exact in any order of files, and no row is ever rewritten.
+    What earlier payloads gave is put in first, without a file.  A file that the
+    table holds is never counted again, so a second run changes nothing."""
+    table = table_at(spark, "hourly_summary", f"{out_dir or scratch_dir(spark, 'hourly_summary')}/hourly_summary")
+
+    def insert(typed: DataFrame, file_id: Column) -> None:
+        parts = keyed(typed).groupBy(*FORECAST_KEY, file_id.alias("file_id")).agg(
+            F.count("*").alias("n_records"), *(f(m).alias(f"{name}_{m}") for m in MEASURES.values() for name, f in (("sum", F.sum), ("n", F.count))))
+        insert_by_columns(spark, parts, table, parts.columns)
+
+    if spark.table(table).where("file_id is null").isEmpty():
+        insert(typed_feed(spark, tables_dir), F.lit(None).cast("long"))
+    applied = written(spark.table(table).select("file_id").distinct().where("file_id is not null"), "applied_files")
+    judged = _judged(spark, tables_dir, with_records=True).join(applied, "file_id", "left_anti")
+    insert(type_records(_records(judged)), F.col("payload_id"))
+
+    fresh = F.col("file_id").isNotNull() & F.col("old").isNull()
+    parts = spark.table(table).join(applied.withColumn("old", F.lit(True)), "file_id", "left")
+    means = [F.try_divide(F.sum(f"sum_{m}"), F.sum(f"n_{m}")).alias(name) for name, m in MEASURES.items()]
+    return parts.groupBy(*FORECAST_KEY).agg(
+        F.when(F.bool_and(fresh), "new").otherwise("updated").alias("change"), *means, F.sum("n_records").alias("n_records"),
+        F.sum(F.when(fresh, F.col("n_records")).otherwise(0)).alias("n_added")).where("n_added > 0")
+
+
 def all_or_nothing_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load each accepted payload whole, or not at all when one of its records
     breaks a rule of the history table.  History is appended in

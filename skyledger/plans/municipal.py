@@ -13,14 +13,10 @@ from skyledger.sources.csv import read_municipal_files
 from skyledger.sources.sinks import overwrite_partitions
 from skyledger.sources.tables import read_table
 
-def municipal_files_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every row of both municipal files as loaded, with the file's order."""
-    return ops.loaded_rows(read_table(spark, tables_dir, "municipal_values"))
-
-def load_municipal_csv(spark: SparkSession, paths: Sequence[str], table_dir: str, run_hour: str) -> DataFrame:
-    """Append both CSV files to the municipal table under ``run_hour``.  The
+def municipal_files_load(spark: SparkSession, paths: Sequence[str], table_dir: str, run_hour: str) -> DataFrame:
+    """Append header CSV files to the municipal table under ``run_hour``.  The
     run owns that partition and overwrites it, so a retry adds nothing twice."""
-    rows = read_municipal_files(spark, paths)
+    rows = read_municipal_files(spark, paths)  # fails on a missing column before anything is written
     overwrite_partitions(rows.withColumn("run_hour", F.lit(run_hour)), table_dir, ["run_hour"])
     return spark.read.parquet(table_dir).filter(F.col("run_hour") == run_hour).drop("run_hour")
 
@@ -31,8 +27,6 @@ def municipal_value_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
     return ops.value_conflicts(read_table(spark, tables_dir, "municipal_values"))
 
 # Reference SQL (DuckDB) over the stored tables as views.
-MUNICIPAL_FILES_LOAD_SQL = "SELECT cve_ent, cve_mun, value_mun, file_no AS version FROM municipal_values"
-
 MUNICIPAL_CURRENT_VALUES_SQL = """
 SELECT cve_ent, cve_mun, arg_max_null(value_mun, [file_no, line_no])::DOUBLE AS value,
        arg_max(file_no, [file_no, line_no]) AS version

@@ -32,7 +32,6 @@ CASES = {
     "payload_withdrawal": (history.payload_withdrawal, history.PAYLOAD_WITHDRAWAL_SQL),
     "summary_refresh_as_written": (as_written.summary_refresh_as_written, as_written.SUMMARY_REFRESH_SQL),
     "enriched_publish_as_written": (as_written.enriched_publish_as_written, as_written.ENRICHED_PUBLISH_SQL),
-    "municipal_files_load": (municipal.municipal_files_load, municipal.MUNICIPAL_FILES_LOAD_SQL),
     "municipal_current_values": (municipal.municipal_current_values, municipal.MUNICIPAL_CURRENT_VALUES_SQL),
     "municipal_value_conflicts": (municipal.municipal_value_conflicts, municipal.MUNICIPAL_VALUE_CONFLICTS_SQL),
     "run_event_log": (runlog.run_event_log, runlog.RUN_EVENT_LOG_SQL),

@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from skyledger.sources.catalog import ensure_tables, insert_by_columns
+from skyledger.sources.catalog import TABLE_COLUMNS, ensure_tables, insert_by_columns
 
 def test_tables_created_once_and_filled_by_columns(spark):
     wh = tempfile.mkdtemp(prefix="skyledger-wh-")
@@ -24,7 +24,7 @@ def test_tables_created_once_and_filled_by_columns(spark):
                                     "precipitacion_promedio double, temperatura_promedio double")
     insert_by_columns(spark, summary, "forecast_summary", summary.columns)
     assert spark.table("forecast_summary").filter("temperatura_maxima_promedio IS NULL").count() == 1
-    for t in ["forecast_summary", "forecast_history", "task_log", "forecast_enriched"]:
+    for t in TABLE_COLUMNS:
         spark.sql(f"DROP TABLE {t}")
 
 

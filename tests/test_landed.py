@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.plans import history, landed, timelines
 from skyledger.sources.tables import read_table
+from tests.compare import multiset, rows_of_spark
 
 
 def test_verdicts_on_file_bytes():
@@ -114,3 +115,20 @@ def test_directory(spark, sf001, odd):
         typed = timelines.typed_feed(spark, tables).where("ides is not null and idmun is not null")
         assert got.agg(F.sum("n_records")).first()[0] == typed.count()
         assert got.where("n_records = 0 and (name is not null or n_names > 0)").count() == 0
+
+
+def test_hourly_summary_update(spark, sf001, tmp_path):
+    """The stored summary with the changed rows equals one of all records."""
+    out = str(tmp_path / "out")
+    got = landed.hourly_summary_update(spark, sf001, out)
+    judged = landed._judged(spark, sf001, with_records=True)
+    new = landed.keyed(landed.type_records(landed._records(judged))).select("ides", "idmun", "hloc", "temp", "prec", "probprec")
+    old = landed.keyed(landed.typed_feed(spark, sf001)).select(new.columns)
+    both = old.withColumn("new", F.lit(0)).unionByName(new.withColumn("new", F.lit(1))).groupBy("ides", "idmun", "hloc").agg(
+        F.when(F.min("new") == 1, "new").otherwise("updated").alias("change"), F.avg("temp"), F.avg("probprec"), F.avg("prec"),
+        F.count("*"), F.sum("new").alias("n_added")).where("n_added > 0")
+    assert multiset(rows_of_spark(got)) == multiset(rows_of_spark(both)) and {r.change for r in got.select("change").distinct().collect()} == {"new", "updated"}
+    stored = spark.read.parquet(f"{out}/hourly_summary")
+    n = stored.count()
+    assert landed.hourly_summary_update(spark, sf001, out).count() == 0
+    assert stored.where("inserted_at is null").isEmpty() and spark.read.parquet(f"{out}/hourly_summary").count() == n

@@ -17,7 +17,7 @@ JOBS = [
     history.recent_weather_backfill, history.history_compaction,
     as_written.feed_snapshot_per_run_hour, as_written.history_load_as_written, as_written.summary_refresh_as_written,
     as_written.enriched_publish_as_written, as_written.hourly_forecast_load_as_written,
-    municipal.municipal_files_load, municipal.municipal_current_values, municipal.municipal_value_conflicts,
+    municipal.municipal_current_values, municipal.municipal_value_conflicts,
     runlog.run_event_log, runlog.task_duration_stats, runlog.retry_outcomes, runlog.task_log_key_counts,
     runlog.daily_job_health, runlog.task_log_duplicate_pairs,
 ]
