@@ -43,6 +43,24 @@ def forecast_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.select(*FORECAST_KEY, "version_no", "valid_from", following.alias("valid_to"), *values, "n_payloads")
 
 
+KNOWN_VALUES = ["payload_id", "nhor", "temp", "probprec", "prec"]
+
+
+def with_forecast_known_then(events: DataFrame, typed: DataFrame) -> DataFrame:
+    """``events`` with the forecast that was known for their place and hour
+    (``ides``, ``idmun``, ``hloc``) at their moment (``at``), so that no later
+    revision leaks in: of the records that had landed by then, the last one by
+    arrival.  Its values are null for an event without a forecast.
+
+    Each record is valid until the next one lands, so an event meets one row at
+    most, however many forecasts and events an hour has."""
+    last = last_row_per_key(keyed(typed), [*FORECAST_KEY, "fetched_at"], ["payload_id", "pos"], KNOWN_VALUES)
+    following = F.lead("fetched_at").over(Window.partitionBy(*FORECAST_KEY).orderBy("fetched_at"))
+    known = last.select(*[F.col(c).alias(f"_{c}") for c in FORECAST_KEY], F.col("fetched_at").alias("_from"), following.alias("_to"), *KNOWN_VALUES)
+    then = (F.col("at") >= F.col("_from")) & (F.col("_to").isNull() | (F.col("at") < F.col("_to")))
+    return events.join(known, [*(F.col(c) == F.col(f"_{c}") for c in FORECAST_KEY), then], "left").select(*events.columns, *KNOWN_VALUES)
+
+
 def missing_forecast_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hours between a municipality's first and last that history lacks,
     one row per unbroken run of them."""

@@ -31,15 +31,16 @@ def test_payload_files_round_trip(spark):
     land(root, "feed/empty.json.gz", gzip.compress(b"[]"))
     land(root, "feed/notgzip.json.gz", b"<html>error page</html>")
     land(root, "feed/trunc.json.gz", gzip.compress(json.dumps(good).encode()[:-25]))
+    land(root, "feed/cut.json.gz", gzip.compress(json.dumps(good * 50).encode())[:-20])
     t = dt.datetime(2023, 9, 5, 20, tzinfo=dt.timezone.utc)
     manifest = spark.createDataFrame([
         (1, "feed/a.json.gz", 200, t, 10), (2, "feed/empty.json.gz", 200, t, 10),
         (3, "feed/notgzip.json.gz", 200, t, 10), (4, "feed/trunc.json.gz", 200, t, 10),
-        (5, "feed/missing.json.gz", 503, t, None),
+        (5, "feed/missing.json.gz", 503, t, None), (6, "feed/cut.json.gz", 200, t, 10),
     ], PAYLOADS_SCHEMA)
     records = attach_payload_ids(read_payload_files(spark, root), manifest)
     verdicts = {r["payload_id"]: r["verdict"] for r in payload_gate(manifest, records).collect()}
-    assert verdicts == {1: "ok", 2: "no_rows", 3: "no_rows", 4: "corrupt", 5: "http_error"}
+    assert verdicts == {1: "ok", 2: "no_rows", 3: "no_rows", 4: "corrupt", 5: "http_error", 6: "corrupt"}
     typed = type_records(accepted_records(records, payload_gate(manifest, records), 10))
     rows = sorted(typed.select("pos", "ides", "idmun", "temp", "hloc", "nmun").collect())
     assert [tuple(r) for r in rows] == [
