@@ -105,7 +105,8 @@ class Grams:
             self.ends = np.flatnonzero(place >= shorter.size)
             # The shorter n-gram that ends one token before.
             self.prefix = shorter.at[np.searchsorted(shorter.ends, self.ends - 1)]
-            hashes = mix(shorter.hashes[self.prefix] * np.uint64(BASE) + tokens[self.ends])
+            # Seven bytes tell n-grams apart; an eighth would only take room.
+            hashes = mix(shorter.hashes[self.prefix] * np.uint64(BASE) + tokens[self.ends]) & np.uint64(0xFFFFFFFFFFFFFF00)
         self.size = 1 if shorter is None else shorter.size + 1
         self.hashes, self.at = np.unique(hashes, return_inverse=True)
         if shorter is not None:
