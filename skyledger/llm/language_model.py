@@ -172,22 +172,53 @@ def _read(answers: list[dict] | None, size: int) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *(unpacked(n) for _, n in own)]).astype(np.int64)
 
 
-def log_probabilities(grams: list[Grams], counts: list[np.ndarray], followers: list[np.ndarray], tokens: int, distinct: int, discounts: list[float]) -> np.ndarray:
-    """log10 of each token's probability after the tokens before it.
-
-    ``counts`` has how often the training texts hold each n-gram, ``followers``
-    how many different words they have after it.  Of an n-gram's occurrences
-    each such word gives a discount to the failure arc; an arc's own weight has
-    the word's share of that added, so all weights of a state add up to one.
-    """
-    n = counts[0][grams[0].at]
-    chance = np.where(n > 0, n - discounts[0], discounts[0] * distinct) / tokens
-    for g, own, state, after, discount in zip(grams[1:], counts[1:], counts, followers, discounts[1:]):
-        there = state[g.prefix] > 0
-        ends, prefix = g.ends[there], g.prefix[there]
-        arc = np.maximum(own[g.at[there]] - discount, 0)
-        chance[ends] = (arc + discount * after[prefix] * chance[ends]) / state[prefix]
-    return np.log10(chance)
+class Automaton:
+    """The part of the automaton that the texts of a chunk go through.
+
+    ``arcs[k]`` has, for each token, the weight (log10) of the arc to it from the
+    state of the k tokens before, and ``known[k]`` whether there is one;
+    ``failures[k]`` the weight of the failure arc from the state of the last k
+    tokens.  All weights that leave a state add up to one."""
+
+    def __init__(self, grams: list[Grams], counts: list[np.ndarray], followers: list[np.ndarray], tokens: int, distinct: int, discounts: list[float]):
+        """``counts`` has how often the training texts hold each n-gram,
+        ``followers`` how many different words they have after it.  Of a state's
+        occurrences, each such word gives a discount to the failure arc."""
+        size = len(grams[0].ends)
+        self.known = np.zeros((len(grams), size), bool)
+        self.arcs, self.failures = np.zeros(self.known.shape), np.zeros(self.known.shape)
+        # Words that the training texts lack share what the others leave.
+        unknown = discounts[0] * distinct / tokens
+        chance = np.where(counts[0] > 0, (counts[0] - discounts[0]) / tokens, unknown)[grams[0].at]
+        self.known[0], self.arcs[0] = counts[0][grams[0].at] > 0, np.log10(chance)
+        for k, (g, own, state, after, discount) in enumerate(zip(grams[1:], counts[1:], counts, followers, discounts[1:]), 1):
+            left = discount * after / np.maximum(state, 1)
+            with np.errstate(divide="ignore"):  # states that are never entered
+                self.failures[k, grams[k - 1].ends] = np.log10(left)[grams[k - 1].at]
+            there = own[g.at] > 0
+            ends, prefix = g.ends[there], g.prefix[there]
+            # An arc has its own share and the word's part of what fails.
+            chance[ends] = np.maximum(own[g.at[there]] - discount, 0) / state[prefix] + left[prefix] * chance[ends]
+            self.known[k, ends], self.arcs[k, ends] = True, np.log10(chance[ends])
+
+    def read(self, lengths: np.ndarray) -> np.ndarray:
+        """The log10 probability of each text.  All texts are read together, from
+        left to right: each carries its state, which is how many of its last
+        tokens the automaton remembers."""
+        order = np.argsort(-lengths, kind="stable")
+        starts, left = (np.cumsum(lengths) - lengths)[order], -lengths[order]
+        state, score = np.zeros(len(order), np.int64), np.zeros(len(order))
+        for step in range(-left[0] if len(left) else 0):
+            n = np.searchsorted(left, -step)  # texts that go on
+            at, now = starts[:n] + step, state[:n]
+            while (stuck := (now > 0) & ~self.known[now, at]).any():
+                score[:n][stuck] += self.failures[now[stuck], at[stuck] - 1]
+                now = now - stuck
+            score[:n] += self.arcs[now, at]
+            state[:n] = np.minimum(now + self.known[now, at], len(self.known) - 1)
+        found = np.empty(len(order))
+        found[order] = score
+        return found
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER) -> DataFrame:
@@ -252,13 +283,13 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                 after = [np.minimum(x, 1) for x in n[:-1]]
                 for g, own, x in zip(grams, after, n):
                     own[x > 1] = _read(row["followers"], g.size) >> 1
-                chances = log_probabilities(grams, n, after, tokens, distinct, discounts) if tokens else np.zeros(lengths.sum())
+                score = Automaton(grams, n, after, tokens, distinct, discounts).read(lengths) if tokens else np.zeros(len(lengths))
                 known, starts = n[0][grams[0].at], np.cumsum(lengths) - lengths
                 yield pa.record_batch({
                     "id": batch.column("ids")[i].values, "held_out": pa.array(row["held_out"], pa.bool_()),
                     "n_tokens": pa.array(lengths), "n_known": pa.array(np.add.reduceat(known > 0, starts, dtype=np.int64)),
                     "base": pa.array(np.add.reduceat(np.log10(known + 1.0), starts) - lengths * per_token),
-                    "score": pa.array(np.add.reduceat(chances, starts)),
+                    "score": pa.array(score),
                 })
 
     return _with_answers(chunks, counts=counts, followers=followers).mapInArrow(
