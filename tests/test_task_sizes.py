@@ -34,6 +34,7 @@ def most_tasks(spark, group: str) -> int:
 
 @pytest.mark.parametrize("job, n_rows", [
     (as_written.feed_snapshot_per_run_hour, 50),
+    (as_written.history_load_as_written, 50),
 ], ids=lambda x: getattr(x, "__name__", None))
 def test_more_records_make_more_tasks(spark, many_files, monkeypatch, job, n_rows):
     monkeypatch.setattr(session, "TASK_ROWS", ROWS // FILES)
