@@ -10,7 +10,7 @@ from skyledger.operators import feed as ops
 from skyledger.operators.common import checked_broadcast
 from skyledger.plans.inputs import accepted, double_sql, feed_tables, hour_sql, int_sql, typed_feed, TYPED_FEED_SQL
 from skyledger.schemas import DOUBLE_FIELDS as _DOUBLES, INT_FIELDS as _INTS, TEXT_FIELDS as _TEXTS
-from skyledger.session import scratch_dir
+from skyledger.session import scratch_dir, small_scan_tasks
 from skyledger.sources.sinks import overwrite_partitions
 from skyledger.sources.tables import row_count_bound
 
@@ -47,7 +47,9 @@ def quarantine_feed_records(spark: SparkSession, tables_dir: str, out_dir: str |
     both = loadable.withColumn("disposition", F.lit("loaded")).unionByName(
         q.withColumn("disposition", F.lit("quarantine")), allowMissingColumns=True)
     out_dir = out_dir or scratch_dir(spark, "quarantine")
-    overwrite_partitions(both, out_dir, ["disposition"])
+    # A partitioned write sorts the records that a task has read.
+    with small_scan_tasks(spark, row_count_bound(spark, tables_dir, "forecast_records")):
+        overwrite_partitions(both, out_dir, ["disposition"])
     return spark.read.schema(both.schema).parquet(out_dir).filter(F.col("disposition") == "quarantine").select(*q.columns)
 
 
