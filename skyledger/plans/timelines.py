@@ -17,7 +17,8 @@ from skyledger.plans.forecasts import ARRIVAL, keyed, newest_per_forecast
 from skyledger.plans.history import FORECAST_ROWS_SQL, forecast_rows
 from skyledger.plans.inputs import typed_feed, TYPED_FEED_SQL
 from skyledger.schemas import FORECAST_KEY, PLACE_KEY
-from skyledger.sources.tables import read_table
+from skyledger.session import in_small_tasks
+from skyledger.sources.tables import read_table, row_count_bound
 
 #: Characters with the Unicode property White_Space.
 WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
@@ -31,7 +32,9 @@ def forecast_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every forecast with the period in which it was the current one.  A
     payload that repeats the values before it only prolongs their version."""
     values = ["temp", "probprec", "prec"]
-    last = last_row_per_key(keyed(typed_feed(spark, tables_dir)), [*FORECAST_KEY, "payload_id", "fetched_at"], ["pos"], values)
+    # Hardly any record repeats a forecast of its payload, so they are dealt out as they are.
+    typed = in_small_tasks(keyed(typed_feed(spark, tables_dir)), row_count_bound(spark, tables_dir, "forecast_records"), *FORECAST_KEY)
+    last = last_row_per_key(typed, [*FORECAST_KEY, "payload_id", "fetched_at"], ["pos"], values)
     arrival = Window.partitionBy(*FORECAST_KEY).orderBy("fetched_at", "payload_id")
     state = F.struct(*values)
     changed = F.lag(F.lit(True)).over(arrival).isNull() | ~state.eqNullSafe(F.lag(state).over(arrival))

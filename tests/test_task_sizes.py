@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import session
-from skyledger.plans import as_written, feed
+from skyledger.plans import as_written, feed, timelines
 from skyledger.schemas import TABLE_SCHEMAS
 
 FILES, ROWS = 40, 400
@@ -36,6 +36,7 @@ def most_tasks(spark, group: str) -> int:
     (as_written.feed_snapshot_per_run_hour, 50),
     (as_written.history_load_as_written, 50),
     (feed.quarantine_feed_records, 0),
+    (timelines.forecast_versions, ROWS),
 ], ids=lambda x: getattr(x, "__name__", None))
 def test_more_records_make_more_tasks(spark, many_files, monkeypatch, job, n_rows):
     monkeypatch.setattr(session, "TASK_ROWS", ROWS // FILES)
