@@ -37,6 +37,7 @@ def most_tasks(spark, group: str) -> int:
     (as_written.history_load_as_written, 50),
     (feed.quarantine_feed_records, 0),
     (timelines.forecast_versions, ROWS),
+    (as_written.hourly_forecast_load_as_written, 0),
 ], ids=lambda x: getattr(x, "__name__", None))
 def test_more_records_make_more_tasks(spark, many_files, monkeypatch, job, n_rows):
     monkeypatch.setattr(session, "TASK_ROWS", ROWS // FILES)
