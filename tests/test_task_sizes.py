@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import session
-from skyledger.plans import as_written, feed, timelines
+from skyledger.plans import as_written, feed, forecasts, timelines
 from skyledger.schemas import TABLE_SCHEMAS
 
 FILES, ROWS = 40, 400
@@ -38,6 +38,7 @@ def most_tasks(spark, group: str) -> int:
     (feed.quarantine_feed_records, 0),
     (timelines.forecast_versions, ROWS),
     (as_written.hourly_forecast_load_as_written, 0),
+    (forecasts.forecast_coverage_by_hour, 1),
 ], ids=lambda x: getattr(x, "__name__", None))
 def test_more_records_make_more_tasks(spark, many_files, monkeypatch, job, n_rows):
     monkeypatch.setattr(session, "TASK_ROWS", ROWS // FILES)
