@@ -19,8 +19,9 @@ def many_files(spark, tmp_path_factory) -> str:
         F.lit(1).cast("long").alias("payload_id"), i.cast("int").alias("pos"), F.lit("9").alias("ides"), i.cast("string").alias("idmun"),
         F.concat(F.lit("Place "), i % 50).alias("nmun"), F.lit("20240501T00").alias("hloc"), F.lit("20.5").alias("temp"),
     ).repartition(FILES).write.parquet(f"{out}/forecast_records.parquet")
-    for table in ("forecast_history", "municipal_values"):
-        spark.createDataFrame([], TABLE_SCHEMAS[table]).write.parquet(f"{out}/{table}.parquet")
+    place = {"cve_ent": 2, "cve_mun": 1, "file_no": 1, "line_no": 1}
+    for table, rows in {"forecast_history": [], "municipal_values": [place]}.items():
+        spark.createDataFrame(rows, TABLE_SCHEMAS[table]).write.parquet(f"{out}/{table}.parquet")
     spark.sql("select 1L payload_id, 'a' file, 200 status, timestamp '2024-05-01 00:00:00' fetched_at").write.parquet(f"{out}/payloads.parquet")
     return out
 
