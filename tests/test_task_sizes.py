@@ -51,6 +51,18 @@ def test_more_records_make_more_tasks(spark, many_files, monkeypatch, job, n_row
     assert most_tasks(spark, job.__name__) >= FILES
 
 
+def test_more_stored_snapshots_make_more_tasks(spark, many_files, monkeypatch, tmp_path):
+    path = str(tmp_path / "snapshots")
+    as_written.stored_snapshot(spark, many_files).repartition(FILES).write.parquet(path)
+    monkeypatch.setattr(session, "TASK_ROWS", 1)
+    spark.sparkContext.setJobGroup("stored snapshots", "")
+    try:
+        assert as_written.history_load_as_written(spark, many_files, snap=spark.read.parquet(path)).count() == 50
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert most_tasks(spark, "stored snapshots") >= 30
+
+
 @pytest.mark.parametrize("given", [None, "3"])
 def test_the_sessions_setting_is_put_back(spark, given):
     if given:
