@@ -1,10 +1,11 @@
 """Where the tokens of two tokenizers meet over the same text.
 
-Both tokenizers say which characters a token spans.  These spans are coarse
-cuts: a token that holds part of a character, or a byte that its vocabulary
-lacks, spans the whole character or nothing.  Such tokens are cut again by the
-bytes that they decode to.  Where a token of each ends at the same byte, a group
-of tokens is complete, and its last two tokens are linked.
+Tokens of the byte-level tokenizer end where their bytes do.  The other one says
+which characters a token spans.  These spans are coarse cuts: a token that holds
+part of a character, or a byte that its vocabulary lacks, spans the whole
+character or nothing.  Such tokens are cut again by the bytes that they decode
+to.  Where a token of each ends at the same byte, a group of tokens is complete,
+and its last two tokens are linked.
 """
 
 from __future__ import annotations
@@ -18,16 +19,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from skyledger.llm.language_model import packed, unpacked
+from skyledger.llm.packing import load_tokenizer
 from skyledger.sources.sinks import written
 from skyledger.sources.tables import read_table
 
 #: Texts are encoded in batches of this many characters, or one text.
 BATCH_CHARS = 1 << 17
+#: Texts of more characters may hold runs of white space that are too long for ``tiktoken``.
+LONG_TEXT = 200_000
 #: Links are counted in pieces of this many.
 COUNTED_LINKS = 1 << 22
 
@@ -35,11 +40,13 @@ RESULT = "id {}, n_a long, n_b long, n_groups long, groups string, links binary"
 
 
 class Tokenizers(NamedTuple):
-    """A byte-level BPE (a) and a sentencepiece model (b), with the bytes of
-    every entry, their number, and the entry's id as text, followed by what
-    separates it from the next one within a group or after it."""
+    """A byte-level BPE (a), the same for long texts (long_a), and a
+    sentencepiece model (b), with the bytes of every entry, their number, and
+    the entry's id as text, followed by what separates it from the next one
+    within a group or after it."""
 
-    a: object
+    a: tiktoken.Encoding
+    long_a: object
     b: SentencePieceProcessor
     bytes_a: list[bytes]
     bytes_b: list[bytes]
@@ -65,7 +72,7 @@ def load_tokenizers(byte_bpe: str, pieces: str) -> Tokenizers:
                for i in range(b.get_piece_size())]
     names = [b"%d%b" % (i, after) for n, end in ((len(bytes_a), b"|"), (len(bytes_b), b";")) for i in range(n) for after in (b",", end)]
     sizes = [np.array([len(x) for x in table]) for table in (bytes_a, bytes_b)]
-    return Tokenizers(a, b, bytes_a, bytes_b, *sizes, names)
+    return Tokenizers(load_tokenizer(byte_bpe), a, b, bytes_a, bytes_b, *sizes, names)
 
 
 def token_ends(spans: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -88,20 +95,17 @@ def align(texts: list[str], tools: Tokenizers) -> Iterator[tuple[int, int, int,
     """For each text: its tokens by a and by b, its groups, their ids as text
     and its links, packed."""
     given = [t.encode() for t in texts]
-    by_a = tools.a.encode_batch([" " + t for t in texts], add_special_tokens=False)
+    by_a = [tools.a.encode_ordinary(" " + t) if len(t) < LONG_TEXT else tools.long_a.encode(" " + t, add_special_tokens=False).ids for t in texts]
     by_b = tools.b.encode(given, return_type="offset_mapping", num_threads=1)
-    for text, a, b in zip(given, by_a, by_b):
-        text, ids_a, ids_b = b" " + text, a.ids, b["ids"]
+    for text, ids_a, b in zip(given, by_a, by_b):
+        text, ids_b = b" " + text, b["ids"]
         if len(text) == 1 or any(b"".join([table[i] for i in ids]) != text for table, ids in ((tools.bytes_a, ids_a), (tools.bytes_b, ids_b))):
             yield 0, 0, 0, "", b""
             continue
-        ids_a, ids_b, data = np.array(ids_a), np.array(ids_b), np.frombuffer(text, np.uint8)
-        spans_a = _pairs(a.offsets)
-        if not text.isascii():
-            spans_a = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))[spans_a]  # from characters to bytes
-        ends_a = token_ends(spans_a, tools.sizes_a[ids_a])
+        ids_a, ids_b = np.array(ids_a), np.array(ids_b)
+        ends_a = np.cumsum(tools.sizes_a[ids_a])
         ends_b = token_ends(_pairs(b["offsets"]) + 1, tools.sizes_b[ids_b])
-        both = np.zeros((2, len(data) + 1), bool)
+        both = np.zeros((2, len(text) + 1), bool)
         both[0, ends_a] = both[1, ends_b] = True
         last_a, last_b = both[1, ends_a], both[0, ends_b]
         yield (len(ids_a), len(ids_b), int(last_a.sum()), *_groups(ids_a, ids_b, last_a, last_b, tools))

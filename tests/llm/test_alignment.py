@@ -69,6 +69,16 @@ def test_alignment_equals_brute_force(spark, tokenizers):
     assert rows == {i: (*w[:4], sum(links[x] == best[x[1]] for x in w[4]), sum(links[x] for x in w[4])) for i, w in want.items()}
 
 
+def test_tokens_are_those_of_the_vocabulary_file(tokenizers):
+    """White space of any length included, which is made up here."""
+    tools = alignment.load_tokenizers(*FILES)
+    texts = [t for t in TEXTS if t and t[0] != "▁"] + ["a" + " " * 199_000 + "b", "a" + "\n" * 1_200_000 + "b"]
+    for text, (n_a, _, _, groups, _) in zip(texts, alignment.align(texts, tools)):
+        want = tokenizers[0].encode(" " + text, add_special_tokens=False).ids
+        assert n_a == len(want)
+        assert [int(i) for g in groups.split(";") for i in g.split("|")[0].split(",")] == want
+
+
 def test_documents(spark, odd):
     got = alignment.document_alignment(spark, odd)
     assert got.count() == spark.read.parquet(f"{odd}/documents.parquet").count()
